@@ -20,7 +20,7 @@ FIRST_LAUNCH_COLUMNS = ["mid"] + LAUNCH_FIELDS + ["log_date", "log_hour", "ts"]
 HOURS = [f"{h:02d}" for h in range(24)]
 
 
-def first_launch(launches: DataFrame) -> DataFrame:
+def first_launch(launches: DataFrame, keep_coordinates: bool = False) -> DataFrame:
     """Each device's earliest launch of each UTC day.
 
     The winner is the smallest (ts, topic, part_no, msg_offset), so the result is
@@ -29,8 +29,9 @@ def first_launch(launches: DataFrame) -> DataFrame:
     leading fields are the ordering keys is a partial aggregate: each map task
     keeps one row per (log_date, mid) before the shuffle."""
     best = F.min(F.struct("ts", *COORDINATES, *LAUNCH_FIELDS, "log_hour")).alias("_b")
+    coords = [F.col(f"_b.{c}").alias(c) for c in COORDINATES] if keep_coordinates else []
     return (launches.groupBy("log_date", "mid").agg(best)
-            .select("mid", *[F.col(f"_b.{f}").alias(f) for f in LAUNCH_FIELDS],
+            .select(*coords, "mid", *[F.col(f"_b.{f}").alias(f) for f in LAUNCH_FIELDS],
                     "log_date", F.col("_b.log_hour").alias("log_hour"), F.col("_b.ts").alias("ts")))
 
 

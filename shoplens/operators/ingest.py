@@ -62,7 +62,8 @@ def _classify_payload(messages: DataFrame, fields: list[str]) -> DataFrame:
 def classify_launches(messages: DataFrame) -> DataFrame:
     """Launch messages with decoded columns and a ``reason`` (NULL = valid)."""
     c = _classify_payload(messages, ["mid"] + LAUNCH_FIELDS)
-    out = c.select(*COORDINATES, "payload", "reason",
+    extra = [x for x in ("arrival_ts",) if x in messages.columns]
+    out = c.select(*COORDINATES, *extra, "payload", "reason",
                    F.col("_mid").alias("mid"),
                    *[F.col(f"_{f}").alias(f) for f in LAUNCH_FIELDS],
                    F.col("_ts").alias("ts"))
@@ -141,11 +142,14 @@ def classify_orders(images: DataFrame) -> DataFrame:
                .when(~is_plain_decimal(amount_text), F.lit("bad_amount"))
                .when(~is_exact_datetime_text(created), F.lit("bad_time")))
     cols = [img[f].alias(f) for f in ORDER_FIELDS if f != "total_amount"]
+    extra = [x for x in ("exec_ts",) if x in images.columns]
     return images.select(
-        "binlog_file", "binlog_pos", "row_index", "exec_ts", "image", reason.alias("reason"),
+        "binlog_file", "binlog_pos", "row_index", *extra, "image", reason.alias("reason"),
         parse_plain_decimal(amount_text).alias("total_amount"), *cols,
-    ).withColumn("create_date", F.to_date(F.substring("create_time", 1, 10))
-    ).withColumn("create_hour", F.substring("create_time", 12, 2))
+    ).withColumn("create_date", F.when(is_exact_datetime_text(F.col("create_time")),
+                                       F.to_date(F.substring("create_time", 1, 10)))
+    ).withColumn("create_hour", F.when(is_exact_datetime_text(F.col("create_time")),
+                                       F.substring("create_time", 12, 2)))
 
 
 def decode_orders(images: DataFrame) -> DataFrame:
