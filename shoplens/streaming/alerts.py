@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from shoplens.sources.schema import struct
 
 from shoplens.functions.calendar import utc_date_of_ms
 from shoplens.operators import alerts, ingest
@@ -32,7 +32,7 @@ from shoplens.sources import stores
 from shoplens.sources.keyed_table import KeyedTable
 from shoplens.streaming import run
 
-EVENT_STORE_SCHEMA = StructType.fromDDL(
+EVENT_STORE_SCHEMA = struct(
     "topic STRING, part_no INT, msg_offset BIGINT, mid STRING, uid STRING, evid STRING, "
     "itemid STRING, ts BIGINT, pane BIGINT, log_date DATE")
 MINUTE_MS = 60_000

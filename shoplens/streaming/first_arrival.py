@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from shoplens.sources.schema import struct
 from pyspark.sql.window import Window
 
 from shoplens.functions.calendar import MS_PER_DAY
@@ -27,11 +27,11 @@ from shoplens.sources import stores, topics
 from shoplens.sources.keyed_table import KeyedTable
 from shoplens.streaming import run
 
-ARRIVAL_SCHEMA = StructType.fromDDL(
+ARRIVAL_SCHEMA = struct(
     "arrival_ts TIMESTAMP, topic STRING, part_no INT, msg_offset BIGINT, mid STRING, uid STRING, "
     "appid STRING, area STRING, os STRING, ch STRING, type STRING, vs STRING, log_hour STRING, "
     "ts BIGINT, log_date DATE")
-PROGRESS_SCHEMA = StructType.fromDDL("k INT, max_ts BIGINT")
+PROGRESS_SCHEMA = struct("k INT, max_ts BIGINT")
 ARRIVAL_ORDER = ["arrival_ts", "topic", "part_no", "msg_offset"]
 DEFAULT_LATENESS_MS = 2 * MS_PER_DAY
 

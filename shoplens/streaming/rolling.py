@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from shoplens.sources.schema import struct
 
 from shoplens.operators import ingest
 from shoplens.sources import topics
 from shoplens.sources.keyed_table import KeyedTable
 
-WINDOW_SCHEMA = StructType.fromDDL("window_start BIGINT, window_end BIGINT, cnt BIGINT")
+WINDOW_SCHEMA = struct("window_start BIGINT, window_end BIGINT, cnt BIGINT")
 
 
 def window_store(spark: SparkSession, root: str) -> KeyedTable:
