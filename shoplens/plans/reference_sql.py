@@ -20,6 +20,7 @@ WITH msgs AS (
          j->>'$.mid' AS mid, j->>'$.uid' AS uid, j->>'$.appid' AS appid, j->>'$.area' AS area,
          j->>'$.os' AS os, j->>'$.ch' AS ch, j->>'$.type' AS type, j->>'$.vs' AS vs,
          CAST(j->>'$.ts' AS BIGINT) AS ts,
+         epoch_ms(CAST(j->>'$.ts' AS BIGINT)) AS event_time,
          CAST(DATE '1970-01-01' + CAST(floor(CAST(j->>'$.ts' AS BIGINT) / 86400000.0) AS INTEGER) AS DATE) AS log_date,
          lpad(CAST(CAST(floor(CAST(j->>'$.ts' AS BIGINT) / 3600000.0) AS BIGINT) % 24 AS VARCHAR), 2, '0') AS log_hour
   FROM parsed
@@ -49,7 +50,7 @@ WHERE j IS NULL OR coalesce(json_type(j, '$.mid'), '') <> 'VARCHAR'
 """
 
 INGEST_LAUNCHES_SQL = VALID_LAUNCHES + """
-SELECT topic, part_no, msg_offset, mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour
+SELECT topic, part_no, msg_offset, mid, uid, appid, area, os, ch, type, vs, ts, event_time, log_date, log_hour
 FROM valid_launches
 """
 
@@ -122,12 +123,30 @@ WITH ev AS (
 )
 """
 
+COUPON_EVIDENCE_SQL = COUPON_WINDOWS + """
+SELECT mid, epoch_ms(ws) AS window_start, epoch_ms(ws + 300000) AS window_end,
+       coalesce(uids, []) AS uids, coalesce(item_ids, []) AS item_ids, coalesce(events, []) AS events, browsed
+FROM windows
+"""
+
 COUPON_ALERTS_SQL = COUPON_WINDOWS + """
-SELECT mid, ws AS window_start_ms, coalesce(uids, []) AS uids, coalesce(item_ids, []) AS item_ids,
-       coalesce(events, []) AS events, ws + 300000 AS ts
+SELECT mid, epoch_ms(ws) AS window_start, epoch_ms(ws + 300000) AS window_end,
+       coalesce(uids, []) AS uids, coalesce(item_ids, []) AS item_ids, coalesce(events, []) AS events,
+       ws + 300000 AS ts
 FROM windows WHERE len(coalesce(uids, [])) >= 3 AND NOT browsed
 """
 
+ALERTS_PER_MINUTE_SQL = COUPON_WINDOWS + """
+, alerts AS (
+  SELECT mid, coalesce(uids, []) AS uids, coalesce(item_ids, []) AS item_ids, coalesce(events, []) AS events,
+         ws + 300000 AS ts, mid || strftime(epoch_ms(ws + 300000), '%Y-%m-%d %H:%M') AS doc_id
+  FROM windows WHERE len(coalesce(uids, [])) >= 3 AND NOT browsed
+)
+SELECT doc_id, arg_max(mid, ts) AS mid, arg_max(uids, ts) AS uids, arg_max(item_ids, ts) AS item_ids,
+       arg_max(events, ts) AS events, max(ts) AS ts, CAST(epoch_ms(max(ts)) AS DATE) AS alert_date
+FROM alerts GROUP BY doc_id
+"""
+
 # --- change log ------------------------------------------------------------------
 
 ORDER_IMAGES = """

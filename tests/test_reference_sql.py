@@ -12,7 +12,7 @@ from tests.conftest import duck
 CASES = [
     ("ingest_launches", launches.ingest_launches, ref.INGEST_LAUNCHES_SQL,
      ["topic", "part_no", "msg_offset", "mid", "uid", "appid", "area", "os", "ch", "type", "vs", "ts",
-      "log_date", "log_hour"]),
+      "event_time", "log_date", "log_hour"]),
     ("launch_rejects", launches.launch_rejects, ref.LAUNCH_REJECTS_SQL,
      ["topic", "part_no", "msg_offset", "payload", "reason"]),
     ("first_launch", launches.first_launch, ref.FIRST_LAUNCH_SQL,
@@ -50,13 +50,21 @@ def test_matches_reference_sql(spark, data_root, folder_name, name, job, sql, co
     assert got == want
 
 
+WINDOW_CASES = [
+    ("coupon_evidence", events.coupon_evidence, ref.COUPON_EVIDENCE_SQL,
+     ["mid", "window_start", "window_end", "uids", "item_ids", "events", "browsed"]),
+    ("coupon_alerts", events.coupon_alerts, ref.COUPON_ALERTS_SQL,
+     ["mid", "window_start", "window_end", "uids", "item_ids", "events", "ts"]),
+    ("alerts_per_minute", events.alerts_per_minute, ref.ALERTS_PER_MINUTE_SQL,
+     ["doc_id", "mid", "uids", "item_ids", "events", "ts", "alert_date"]),
+]
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_coupon_alerts_match_brute_force(spark, data_root, folder_name):
+@pytest.mark.parametrize("name,job,sql,columns", WINDOW_CASES, ids=[c[0] for c in WINDOW_CASES])
+def test_coupon_windows_match_brute_force(spark, data_root, folder_name, name, job, sql, columns):
     import os
-
-    from pyspark.sql import functions as F
     folder = os.path.join(data_root, folder_name)
-    cols = ["mid", "window_start_ms", "uids", "item_ids", "events", "ts"]
-    got = events.coupon_alerts(spark, folder).withColumn(
-        "window_start_ms", F.unix_millis("window_start"))
-    assert spark_rows(got, cols) == duck_rows(duck(folder), ref.COUPON_ALERTS_SQL, cols)
+    got = spark_rows(job(spark, folder), columns)
+    assert len(got) > 0
+    assert got == duck_rows(duck(folder), sql, columns)
