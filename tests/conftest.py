@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from shoplens.session import build_session  # noqa: E402
+from shoplens.session import build_session
 
 TABLES = ["launch_msgs", "event_log", "change_log", "cdc_rules", "province"]
 
