@@ -1,9 +1,11 @@
 """Typed access to untrusted JSON payloads.
 
-A payload is parsed once into a VARIANT.  The JSON kind of a field (string,
-integer, decimal, null, absent) stays visible, so a quoted number is told apart
-from a number and a number from a string, which a struct schema would coerce.
-Unparsable text, truncated objects and objects with a repeated key give NULL.
+Payloads are decoded once with ``from_json`` and a declared schema.  Fields whose
+JSON kind decides validity (a device id must be a JSON string, a time a JSON
+integer) are declared as VARIANT, so a quoted number, a fraction, a word or a JSON
+null stays recognisable instead of being coerced; the other fields are read as
+text.  A ``_corrupt_record`` column flags payloads that are not a JSON object
+(truncated text, arrays, bare values).
 """
 
 from __future__ import annotations
@@ -11,29 +13,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CORRUPT = "_corrupt_record"
 
-def parse_json_object(payload: Column) -> Column:
-    """VARIANT of a payload that is a JSON object; NULL for anything else."""
-    v = F.try_parse_json(payload)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
+def decode_object(payload: Column, kinded: list[str], text: list[str]) -> Column:
+    """Struct of the payload's fields: ``kinded`` as VARIANT, ``text`` as STRING,
+    plus ``_corrupt_record`` (non-null when the payload is not a JSON object)."""
+    fields = [f"`{k}` VARIANT" for k in kinded] + [f"`{t}` STRING" for t in text] + [f"{CORRUPT} STRING"]
+    return F.from_json(payload, ", ".join(fields),
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
-def _field(v: Column, key: str) -> Column:
-    return F.variant_get(v, f"$.{key}", "variant")
 
+def is_json_object(decoded: Column) -> Column:
+    """True when the decoded payload was a JSON object."""
+    return decoded.isNotNull() & decoded[CORRUPT].isNull()
 
-def json_kind(v: Column, key: str) -> Column:
-    """SQL type name of a field's JSON value: STRING, BIGINT, DECIMAL(..), DOUBLE,
-    BOOLEAN, VOID for JSON null, OBJECT<..>/ARRAY<..>; NULL when the key is absent."""
-    return F.schema_of_variant(_field(v, key))
 
+def json_kind(value: Column) -> Column:
+    """SQL type name of a VARIANT value's JSON kind: STRING, BIGINT, DECIMAL(..),
+    DOUBLE, BOOLEAN, VOID (JSON null), OBJECT<..>, ARRAY<..>; NULL when absent."""
+    return F.schema_of_variant(value)
 
-def json_string(v: Column, key: str) -> Column:
-    """The field's value when it is a JSON string, else NULL."""
-    return F.when(json_kind(v, key) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
 
+def json_string(value: Column) -> Column:
+    """The value when it is a JSON string, else NULL."""
+    return F.when(json_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-def json_long(v: Column, key: str) -> Column:
-    """The field's value when it is a JSON integer that fits a BIGINT, else NULL.
-    Quoted numbers, fractions, words and nulls are not integers."""
-    return F.when(json_kind(v, key) == "BIGINT", F.try_variant_get(v, f"$.{key}", "bigint"))
+
+def json_long(value: Column) -> Column:
+    """The value when it is a JSON integer that fits a BIGINT, else NULL.  Quoted
+    numbers, fractions (even 1.0), words and nulls are not integers."""
+    return F.when(json_kind(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))

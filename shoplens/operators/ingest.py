@@ -2,8 +2,8 @@
 what cannot be decoded, with the first failing check as the reason.
 
 Decoding is one pass of built-in expressions over each message: the payload is
-parsed once into a VARIANT and every field is read from it with its JSON kind
-checked (see ``shoplens.functions.json_typing``).  Accepted and rejected rows come
+parsed once with a declared schema in which the device id and the time keep their
+JSON kind (see ``shoplens.functions.json_typing``).  Accepted and rejected rows come
 from the same classified frame, so together they are exactly the input.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import epoch_ms_to_timestamp, utc_date_of_ms, utc_hour_of_ms
-from shoplens.functions.json_typing import json_long, json_string, parse_json_object
+from shoplens.functions.json_typing import decode_object, is_json_object, json_long, json_string
 from shoplens.functions.text import (
     is_exact_datetime_text, is_plain_decimal, parse_plain_decimal,
 )
@@ -43,17 +43,18 @@ def _with_calendar(df: DataFrame) -> DataFrame:
 
 
 def _classify_payload(messages: DataFrame, fields: list[str]) -> DataFrame:
-    """Parse each payload and add the decoded fields plus ``reason`` (NULL when
-    the message is a valid record: a JSON object with a string mid and an integer ts)."""
-    parsed = messages.withColumn("_v", parse_json_object(F.col("payload")))
-    v = F.col("_v")
-    decoded = parsed.select(
+    """Decode each payload and add the fields plus ``reason`` (NULL when the message
+    is a valid record: a JSON object with a string mid and an integer ts)."""
+    text = [f for f in fields if f != "mid"]
+    d = F.col("_d")
+    decoded = messages.withColumn("_d", decode_object(F.col("payload"), ["mid", "ts"], text)).select(
         "*",
-        json_string(v, "mid").alias("_mid"),
-        json_long(v, "ts").alias("_ts"),
-        *[F.try_variant_get(v, f"$.{f}", "string").alias(f"_{f}") for f in fields if f != "mid"],
+        is_json_object(d).alias("_obj"),
+        json_string(d["mid"]).alias("_mid"),
+        json_long(d["ts"]).alias("_ts"),
+        *[d[f].alias(f"_{f}") for f in text],
     )
-    reason = (F.when(F.col("_v").isNull(), F.lit("bad_json"))
+    reason = (F.when(~F.col("_obj"), F.lit("bad_json"))
                .when(F.col("_mid").isNull(), F.lit("missing_mid"))
                .when(F.col("_ts").isNull(), F.lit("bad_ts")))
     return decoded.withColumn("reason", reason)
@@ -70,10 +71,21 @@ def classify_launches(messages: DataFrame) -> DataFrame:
     return _with_calendar(out)
 
 
+def only_valid(classified: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose ``reason`` is NULL, projected to ``columns``.
+
+    Emitted through a generator (one record, or none, per row) rather than a
+    filter: a filter would be pushed below the decoding projection and re-run the
+    JSON parse once per condition, while a generator is a barrier, so each payload
+    is parsed exactly once."""
+    record = F.when(F.col("reason").isNull(), F.array(F.struct(*columns)))
+    return classified.select(F.inline(record))
+
+
 def valid_launches(messages: DataFrame) -> DataFrame:
     """Typed launches: one row per valid message given (dedupe the messages first
     when copies matter to the caller)."""
-    return classify_launches(messages).where(F.col("reason").isNull()).select(*LAUNCH_COLUMNS)
+    return only_valid(classify_launches(messages), LAUNCH_COLUMNS)
 
 
 def launch_rejects(messages: DataFrame) -> DataFrame:
@@ -95,8 +107,7 @@ def classify_events(messages: DataFrame) -> DataFrame:
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Typed, device-keyed behaviour events, each message once."""
-    return (classify_events(distinct_messages(messages))
-            .where(F.col("reason").isNull()).select(*EVENT_COLUMNS))
+    return only_valid(classify_events(distinct_messages(messages)), EVENT_COLUMNS)
 
 
 def event_reject_counts(messages: DataFrame) -> DataFrame:

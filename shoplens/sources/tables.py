@@ -39,6 +39,20 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows need CPU-heavy decoding (JSON payloads, row images).
+DECODED_TABLES = {"launch_msgs", "event_log", "change_log"}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+    """Read ``<folder>/<name>.parquet`` with its declared schema.
+
+    A message table that arrives as fewer splits than there are cores (a single
+    large row group, say) is spread round-robin over the cores so decoding runs in
+    parallel; a large table already has more splits than cores and is read as is.
+    Filters and column pruning still reach the scan."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+    if name in DECODED_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
