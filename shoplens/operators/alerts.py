@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplens.functions.calendar import utc_date_of_ms, utc_minute_text_of_ms
 
@@ -48,14 +49,16 @@ def _with_pane(events: DataFrame, slide_ms: int) -> DataFrame:
 
 
 def _pane_evidence(events: DataFrame, slide_ms: int) -> DataFrame:
-    """One row per (mid, pane): coupon accounts and items (sets), actions as a
-    sorted set of (ts, topic, part_no, msg_offset, evid) -- a set, so copies of a
-    message collapse -- and whether any action was a click."""
+    """One row per (mid, pane): coupon accounts and items (sets), the pane's
+    actions in (ts, topic, part_no, msg_offset) order -- gathered as a set of
+    (ts, coordinates, evid), so copies of a message collapse, then reduced to the
+    action names -- and whether any action was a click."""
     action = F.struct("ts", "topic", "part_no", "msg_offset", "evid")
+    ordered = F.array_sort(F.collect_set(F.when(F.col("evid").isNotNull(), action)))
     return _with_pane(events, slide_ms).groupBy("mid", "pane").agg(
         F.collect_set(F.when(_is_coupon(), F.col("uid"))).alias("uids"),
         F.collect_set(F.when(_is_coupon(), F.col("itemid"))).alias("item_ids"),
-        F.array_sort(F.collect_set(F.when(F.col("evid").isNotNull(), action))).alias("actions"),
+        F.transform(ordered, lambda a: a["evid"]).alias("actions"),
         F.bool_or(_is_click()).alias("browsed"),
     )
 
@@ -68,8 +71,7 @@ def _merge_actions() -> Column:
     # Panes are disjoint in time, so concatenating pane lists in pane order keeps
     # the (ts, coordinates) order without re-sorting whole windows.
     ordered = F.array_sort(F.collect_list(F.struct("pane", "actions")))
-    return F.transform(F.flatten(F.transform(ordered, lambda p: p["actions"])),
-                       lambda a: a["evid"]).alias("events")
+    return F.flatten(F.transform(ordered, lambda p: p["actions"])).alias("events")
 
 
 def _window_bounds(start: Column, window_ms: int, slide_ms: int) -> list[Column]:
@@ -92,21 +94,49 @@ def coupon_evidence(events: DataFrame, window_ms: int = WINDOW_MS,
                           "uids", "item_ids", "events", "browsed")
 
 
+def _run_marks(points: DataFrame, keys: list[str], n: int, channel: str) -> DataFrame:
+    """+1/-1 marks of the window starts covered by each key's panes.
+
+    A pane p lies in the windows starting at [p - n + 1, p]; taking each pane's
+    range from just after the previous pane of the same key makes the ranges of
+    one key disjoint, so summing marks counts keys exactly."""
+    prev = F.lag("pane").over(Window.partitionBy(*keys).orderBy("pane"))
+    lo = F.greatest(F.col("pane") - F.lit(n - 1), F.coalesce(prev + 1, F.col("pane") - F.lit(n - 1)))
+    ranges = points.select("mid", lo.alias("lo"), F.col("pane").alias("hi"))
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+
+    def m(pos, d):
+        return F.struct(pos.alias("pos"), (d if channel == "accounts" else zero).alias("accounts"),
+                        (d if channel == "clicks" else zero).alias("clicks"))
+
+    return ranges.select("mid", F.explode(F.array(m(F.col("lo"), one), m(F.col("hi") + 1, -one))).alias("x")
+                         ).select("mid", "x.*")
+
+
 def alert_windows(events: DataFrame, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """(mid, start) of windows where at least ``min_accounts`` distinct non-null
-    accounts claimed a coupon and nothing was clicked.  Only coupon claims with an
-    account and clicks can change that decision, so only they are read."""
+    accounts claimed a coupon and nothing was clicked.
+
+    Only coupon claims with an account and clicks can change that decision.  The
+    number of accounts and of click panes per window start is a running sum of
+    +1/-1 marks per device (at most two marks per signal pane, instead of copying
+    each pane into its 60 windows); the starts of segments with enough accounts
+    and no click are then listed."""
     n = _panes_per_window(window_ms, slide_ms)
-    signal = events.where((_is_coupon() & F.col("uid").isNotNull()) | _is_click())
-    panes = _with_pane(signal, slide_ms).groupBy("mid", "pane").agg(
-        F.collect_set(F.when(_is_coupon(), F.col("uid"))).alias("uids"),
-        F.bool_or(_is_click()).alias("browsed"))
-    fanned = panes.select("*", F.explode(F.sequence(F.col("pane") - F.lit(n - 1), F.col("pane"))).alias("start"))
-    windows = fanned.groupBy("mid", "start").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("accounts"),
-        F.bool_or("browsed").alias("browsed"))
-    return windows.where((F.col("accounts") >= F.lit(min_accounts)) & ~F.col("browsed")).select("mid", "start")
+    ev = _with_pane(events, slide_ms)
+    claims = ev.where(_is_coupon() & F.col("uid").isNotNull()).select("mid", "uid", "pane").distinct()
+    clicks = ev.where(_is_click()).select("mid", "pane").distinct()
+    marks = _run_marks(claims, ["mid", "uid"], n, "accounts").unionByName(
+        _run_marks(clicks, ["mid"], n, "clicks"))
+    per_pos = marks.groupBy("mid", "pos").agg(F.sum("accounts").alias("da"), F.sum("clicks").alias("dc"))
+    order = Window.partitionBy("mid").orderBy("pos")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = per_pos.select(
+        "mid", "pos", F.sum("da").over(running).alias("accounts"), F.sum("dc").over(running).alias("clicks"),
+        F.lead("pos").over(order).alias("next"))
+    alerting = levels.where((F.col("accounts") >= F.lit(min_accounts)) & (F.col("clicks") == 0))
+    return alerting.select("mid", F.explode(F.sequence("pos", F.col("next") - 1)).alias("start"))
 
 
 def coupon_alerts(events: DataFrame, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
