@@ -85,7 +85,10 @@ def coupon_evidence(events: DataFrame, window_ms: int = WINDOW_MS,
     """Per device and window holding at least one event: coupon accounts and
     items, every action in (ts, coordinates) order, and whether an item was clicked."""
     n = _panes_per_window(window_ms, slide_ms)
-    panes = _pane_evidence(events, slide_ms)
+    # Co-locate each device's panes by blocks of n panes: a window spans at most two
+    # blocks, so the map-side partial aggregate leaves at most two rows per window
+    # to shuffle instead of one per pane.  A hot device is spread over its blocks.
+    panes = _pane_evidence(events, slide_ms).repartition("mid", F.floor(F.col("pane") / F.lit(n)))
     fanned = panes.select("*", F.explode(F.sequence(F.col("pane") - F.lit(n - 1), F.col("pane"))).alias("start"))
     windows = fanned.groupBy("mid", "start").agg(
         _merge_sets("uids"), _merge_sets("item_ids"), _merge_actions(),
