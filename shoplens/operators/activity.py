@@ -83,14 +83,30 @@ def new_accounts(launches: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_accounts")))
 
 
+def device_days(launches: DataFrame, keys: tuple[str, ...] = ("log_date",)) -> DataFrame:
+    """(keys..., mid, launches): distinct launch messages per device and period.
+
+    One partial aggregate per (period, device) serves launch volume, active devices
+    (a device launching on a day is active that day) and first days, so a report
+    needing all three decodes the launches once and reuses this exchange."""
+    return launches.groupBy(*keys, "mid").agg(F.count_distinct(*COORDINATES).alias("launches"))
+
+
+def activity_from_device_days(per_device: DataFrame, keys: tuple[str, ...] = ("log_date",)) -> DataFrame:
+    return per_device.groupBy(*keys).agg(
+        F.sum("launches").cast("bigint").alias("launches"), F.count(F.lit(1)).alias("devices"))
+
+
+def new_devices_from_device_days(per_device: DataFrame) -> DataFrame:
+    firsts = per_device.groupBy("mid").agg(F.min("log_date").alias("log_date"))
+    return firsts.groupBy("log_date").agg(F.count(F.lit(1)).alias("new_devices"))
+
+
 def _activity(launches: DataFrame, keys: list[str]) -> DataFrame:
     # Messages are counted once per coordinate and devices once per key; both are
     # two-level aggregates (per device first, then per period), so no single task
     # ever holds one device's launches.
-    per_device = (launches.groupBy(*keys, "mid")
-                  .agg(F.count_distinct(*COORDINATES).alias("_n")))
-    return per_device.groupBy(*keys).agg(
-        F.sum("_n").cast("bigint").alias("launches"), F.count(F.lit(1)).alias("devices"))
+    return activity_from_device_days(device_days(launches, tuple(keys)), tuple(keys))
 
 
 def launch_activity(launches: DataFrame) -> DataFrame:

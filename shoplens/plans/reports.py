@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import activity, reports
 from shoplens.plans import events, launches, orders
@@ -32,10 +33,19 @@ def hourly_zero_fill(spark: SparkSession, folder: str, metric: str = "dau",
     return reports.hourly_zero_fill(today_vs_yesterday(spark, folder, metric, day))
 
 
+def _daily_activity(spark: SparkSession, folder: str):
+    """(dau_total, new_devices, launch_activity) from one decode of the launches.
+    A device with a launch on a day is active that day, so dau is the activity's
+    distinct devices."""
+    per_device = activity.device_days(launches.launches(spark, folder))
+    act = activity.activity_from_device_days(per_device)
+    dau = act.select("log_date", F.col("devices").alias("dau"))
+    return dau, activity.new_devices_from_device_days(per_device), act
+
+
 def headline_totals(spark: SparkSession, folder: str, day=DEFAULT_REPORT_DATE) -> DataFrame:
-    valid = launches.launches(spark, folder)
-    return reports.headline_totals(day, activity.dau_total(activity.first_launch(valid)),
-                                   activity.new_devices(valid), orders.gmv_total(spark, folder))
+    dau, new, _ = _daily_activity(spark, folder)
+    return reports.headline_totals(day, dau, new, orders.gmv_total(spark, folder))
 
 
 def day_over_day(spark: SparkSession, folder: str, metric: str = "dau") -> DataFrame:
@@ -47,8 +57,6 @@ def day_over_day(spark: SparkSession, folder: str, metric: str = "dau") -> DataF
 
 
 def daily_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    valid = launches.launches(spark, folder)
-    return reports.daily_kpi_summary(
-        activity.dau_total(activity.first_launch(valid)), activity.new_devices(valid),
-        activity.launch_activity(valid), orders.gmv_total(spark, folder),
-        events.alerts_per_minute(spark, folder))
+    dau, new, act = _daily_activity(spark, folder)
+    return reports.daily_kpi_summary(dau, new, act, orders.gmv_total(spark, folder),
+                                     events.alerts_per_minute(spark, folder))
