@@ -76,11 +76,12 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
             hi_day = (bounds[1] + n + per_minute) * slide // 86_400_000
             day_range = F.col("log_date").between(F.date_from_unix_date(F.lit(int(lo_day))),
                                                   F.date_from_unix_date(F.lit(int(hi_day))))
-            history = store.versions().where(day_range).join(needed, ["mid", "pane"], "left_semi")
-            found = alerts.coupon_alerts(history.drop("pane", "batch"), min_accounts)
+            history = (store.versions().where(day_range).join(needed, ["mid", "pane"], "left_semi")
+                       .drop("pane", "batch").persist())
+            found = alerts.coupon_alerts(history, min_accounts)
             found = found.withColumn("minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
             found = found.join(touched, ["mid", "minute"], "left_semi").drop("minute")
-            fresh = alerts.alerts_per_minute(found).withColumn("removed", F.lit(False))
+            fresh = alerts.alerts_per_minute(found).withColumn("removed", F.lit(False)).persist()
             # Documents stored before for an affected minute that no longer alerts.
             touched_ids = touched.select(
                 alerts.doc_id(F.col("mid"), F.col("minute") * F.lit(MINUTE_MS)).alias("doc_id"),
@@ -97,7 +98,8 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
                 F.lit(True).alias("removed"), "alert_date")
             docs.write_batch(fresh.select(*[f.name for f in stores.LIVE_ALERT_SCHEMA.fields])
                              .unionByName(removals), batch_id)
-            touched.unpersist()
+            for frame in (fresh, history, touched):
+                frame.unpersist()
         finally:
             ev.unpersist()
 
