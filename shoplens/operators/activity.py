@@ -129,3 +129,13 @@ def unseen_launches(batch: DataFrame, seen: DataFrame) -> DataFrame:
     A left-anti join; the seen set grows with the data, so the planner chooses the
     strategy (broadcast only when its measured size is small)."""
     return batch.join(seen, on=["log_date", "mid"], how="left_anti")
+
+
+def devices_by_channel(launches: DataFrame) -> DataFrame:
+    """Active devices and launches per (log_date, ch, vs): a device counts once per
+    day, channel and app version it launched with.  Two-level aggregate: per
+    device first, so a hot device is one row before the second shuffle."""
+    per_device = launches.groupBy("log_date", "ch", "vs", "mid").agg(
+        F.count_distinct(*COORDINATES).alias("_n"))
+    return per_device.groupBy("log_date", "ch", "vs").agg(
+        F.count(F.lit(1)).alias("devices"), F.sum("_n").cast("bigint").alias("launches"))

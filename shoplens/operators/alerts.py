@@ -184,3 +184,15 @@ def alert_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, body) with body the alert as a JSON object."""
     body = F.to_json(F.struct("mid", "uids", "item_ids", "events", "ts"))
     return docs.select("doc_id", body.alias("body"))
+
+
+def alert_summary(docs: DataFrame) -> DataFrame:
+    """Per alert day: alert documents, alerting devices and distinct accounts that
+    claimed coupons in them.  Accounts are exploded and counted distinct (a
+    two-level aggregate) rather than gathered into one list per day."""
+    per_day = docs.groupBy("alert_date").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices"))
+    accounts = (docs.select("alert_date", F.explode("uids").alias("uid")).distinct()
+                .groupBy("alert_date").agg(F.count(F.lit(1)).alias("accounts")))
+    return per_day.join(accounts, "alert_date", "left").select(
+        "alert_date", "alerts", "devices", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"))

@@ -26,3 +26,8 @@ def coupon_alerts(spark: SparkSession, folder: str,
 def alerts_per_minute(spark: SparkSession, folder: str,
                       min_accounts: int = alerts.DEFAULT_MIN_ACCOUNTS) -> DataFrame:
     return alerts.alerts_per_minute(coupon_alerts(spark, folder, min_accounts))
+
+
+def alert_summary(spark: SparkSession, folder: str,
+                  min_accounts: int = alerts.DEFAULT_MIN_ACCOUNTS) -> DataFrame:
+    return alerts.alert_summary(alerts_per_minute(spark, folder, min_accounts))

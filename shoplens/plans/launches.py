@@ -114,3 +114,7 @@ def approx_daily_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_report(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_report(rolling_unique_devices(spark, folder))
+
+
+def dau_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.devices_by_channel(launches(spark, folder))

@@ -87,3 +87,15 @@ def test_revenue_and_alert_laws(spark, sf001):
     assert keys3 <= keys1 and len(keys1) > len(keys3)
     region = orders.sales_by_region(spark, sf001).agg(F.sum("orders")).first()[0]
     assert region == orders.order_table(spark, sf001).count()
+
+
+def test_breakdown_laws(spark, sf001):
+    dau = {r.log_date: r.dau for r in launches.dau_total(spark, sf001).collect()}
+    act = {r.log_date: r.launches for r in launches.launch_activity(spark, sf001).collect()}
+    by = launches.dau_by_channel(spark, sf001).groupBy("log_date").agg(
+        F.sum("devices").alias("d"), F.sum("launches").alias("n")).collect()
+    assert all(r.d >= dau[r.log_date] and r.n == act[r.log_date] for r in by)
+    docs = events.alerts_per_minute(spark, sf001)
+    summary = events.alert_summary(spark, sf001).collect()
+    assert sum(r.alerts for r in summary) == docs.count()
+    assert all(r.accounts >= 3 for r in summary)
