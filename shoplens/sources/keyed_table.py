@@ -32,7 +32,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COLUMN = "batch"
 
 
-class _FS:
+class Folders:
     """Directory operations through the Hadoop file system of a path."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -76,7 +76,7 @@ class KeyedTable:
     def __post_init__(self):
         if self.keep not in ("min", "max"):
             raise ValueError("keep must be 'min' or 'max'")
-        self._fs = _FS(self.spark, self.root)
+        self._fs = Folders(self.spark, self.root)
         self._fs.mkdirs(self.root)
 
     # --- writing ---------------------------------------------------------------
@@ -162,7 +162,7 @@ class KeyedTable:
         staging = os.path.join(new_root, "_staging", uuid.uuid4().hex)
         parts = [BATCH_COLUMN] + ([self.partition] if self.partition else [])
         closed_rows.unionByName(open_rows).write.partitionBy(*parts).parquet(staging)
-        fs = _FS(self.spark, new_root)
+        fs = Folders(self.spark, new_root)
         for name in fs.children(staging):
             if name.startswith(f"{BATCH_COLUMN}="):
                 fs.rename(os.path.join(staging, name), os.path.join(new_root, name))
