@@ -95,17 +95,26 @@ def day_over_day(daily: DataFrame, missing_as_zero: bool) -> DataFrame:
 
 def daily_kpi_summary(dau_total: DataFrame, new_devices: DataFrame, launch_activity: DataFrame,
                       gmv_total: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row per day present in dau_total, gmv_total or the alert documents."""
-    a = dau_total.select(F.col("log_date").alias("day"), "dau")
-    n = new_devices.select(F.col("log_date").alias("day"), "new_devices")
-    la = launch_activity.select(F.col("log_date").alias("day"), "launches")
-    g = gmv_total.select(F.col("create_date").alias("day"), "orders", "gmv")
-    al = alerts.groupBy(F.col("alert_date").alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
-    days = a.select("day").unionByName(g.select("day")).unionByName(al.select("day")).distinct()
-    out = days.join(a, "day", "left").join(n, "day", "left").join(la, "day", "left") \
-              .join(g, "day", "left").join(al, "day", "left")
+    """One row per day present in dau_total, gmv_total or the alert documents.
+
+    The per-day figures are stacked and folded with one group-by on the day,
+    instead of a chain of joins."""
+    parts = [
+        dau_total.select(F.col("log_date").alias("day"), "dau"),
+        new_devices.select(F.col("log_date").alias("day"), "new_devices"),
+        launch_activity.select(F.col("log_date").alias("day"), "launches"),
+        gmv_total.select(F.col("create_date").alias("day"), "orders", "gmv"),
+        alerts.groupBy(F.col("alert_date").alias("day")).agg(F.count(F.lit(1)).alias("alerts")),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    folded = stacked.groupBy("day").agg(*[F.max(c).alias(c) for c in
+                                          ["dau", "new_devices", "launches", "orders", "gmv", "alerts"]])
+    present = F.col("dau").isNotNull() | F.col("orders").isNotNull() | F.col("alerts").isNotNull()
+
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
-    return out.select("day", z("dau"), z("new_devices"), z("launches"), z("orders"),
-                      F.col("gmv").cast("decimal(28,2)").alias("gmv"), z("alerts"))
+    return folded.where(present).select("day", z("dau"), z("new_devices"), z("launches"), z("orders"),
+                                        F.col("gmv").cast("decimal(28,2)").alias("gmv"), z("alerts"))

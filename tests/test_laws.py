@@ -99,3 +99,18 @@ def test_breakdown_laws(spark, sf001):
     summary = events.alert_summary(spark, sf001).collect()
     assert sum(r.alerts for r in summary) == docs.count()
     assert all(r.accounts >= 3 for r in summary)
+
+
+def test_daily_digest_matches_its_parts(spark, sf001):
+    got = sorted(tuple(r) for r in reports.daily_kpi_summary(spark, sf001).collect())
+    dau = {r.log_date: r.dau for r in launches.dau_total(spark, sf001).collect()}
+    new = {r.log_date: r.new_devices for r in launches.new_devices(spark, sf001).collect()}
+    act = {r.log_date: r.launches for r in launches.launch_activity(spark, sf001).collect()}
+    gmv = {r.create_date: (r.orders, r.gmv) for r in orders.gmv_total(spark, sf001).collect()}
+    alerts = {}
+    for r in events.alerts_per_minute(spark, sf001).collect():
+        alerts[r.alert_date] = alerts.get(r.alert_date, 0) + 1
+    days = set(dau) | set(gmv) | set(alerts)
+    want = sorted((d, dau.get(d, 0), new.get(d, 0), act.get(d, 0), gmv.get(d, (0, None))[0],
+                   gmv.get(d, (0, None))[1], alerts.get(d, 0)) for d in days)
+    assert got == want
