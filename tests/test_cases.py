@@ -246,3 +246,38 @@ def test_keyed_table_replay_and_compaction(spark, launch_frame):
     assert {(r.mid, r.log_hour) for r in compacted.read().collect()} == got
     assert compacted.versions().where(closed).count() == 1
     assert table.versions().count() == 3  # the original folder is left untouched
+
+
+def test_after_images_keep_text_and_nulls(spark):
+    name = '保温杯 "RED"  Widget\n' + "x" * 5000
+    image = {"id": "1", "sku_name": name, "note": None, "price": "9.90"}
+    log = spark.createDataFrame([_order_entry(1, [image, {"id": "2"}], table="order_detail")], CHANGE_LOG)
+    rules = spark.createDataFrame([("order_detail", "INSERT", "T_DETAIL")], CDC_RULES)
+    out = sorted(cdc.capture(log, rules).collect(), key=lambda r: r.row_index)
+    assert [r.row_index for r in out] == [0, 1]
+    assert json.loads(out[0].payload) == image and json.loads(out[1].payload) == {"id": "2"}
+
+
+def test_topic_sources_partition_the_messages(spark, launch_frame):
+    from shoplens.sources import topics
+    msgs = launch_frame([
+        launch_msg(1, "a", "2021-05-30 10:00:00"), launch_msg(1, "a", "2021-05-30 10:00:00"),
+        launch_msg(2, "a", "2021-05-30 10:00:00"),  # producer retry: another message
+        launch_msg(1, "b", "2021-05-30 10:00:00", topic="SHOP_STARTUP_IOS"),
+        launch_msg(1, "c", "2021-05-30 10:00:00", topic="APP_STARTUP_LEGACY"),
+        launch_msg(3, None, None, raw="not json at all"),  # made-up broken payload
+    ])
+    per_topic = sum(topics.topic_source(msgs, t).count() for t in
+                    ["SHOP_STARTUP", "SHOP_STARTUP_IOS", "APP_STARTUP_LEGACY"])
+    assert per_topic == topics.distinct_messages(msgs).count() == 5
+    assert topics.topic_source(msgs, "shop_startup").count() == 0
+    assert topics.topic_pattern_source(msgs).count() == 4
+    assert topics.topic_pattern_source(msgs, "SHOP_STARTUP").count() == 3
+
+
+def test_order_reject_image_is_the_row_as_json(spark):
+    image = {"id": "", "total_amount": "1.00", "create_time": None}
+    log = spark.createDataFrame([_order_entry(5, [image]), _order_entry(5, [image])], CHANGE_LOG)
+    rejects = ingest.order_rejects(ingest.order_insert_images(log)).collect()
+    assert len(rejects) == 1 and rejects[0].reason == "missing_id"
+    assert json.loads(rejects[0].image) == image
