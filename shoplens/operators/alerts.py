@@ -83,16 +83,30 @@ def _window_bounds(start: Column, window_ms: int, slide_ms: int) -> list[Column]
 def coupon_evidence(events: DataFrame, window_ms: int = WINDOW_MS,
                     slide_ms: int = SLIDE_MS) -> DataFrame:
     """Per device and window holding at least one event: coupon accounts and
-    items, every action in (ts, coordinates) order, and whether an item was clicked."""
+    items, every action in (ts, coordinates) order, and whether an item was clicked.
+
+    Windows starting in block b (n consecutive starts) read only the panes of blocks
+    b and b + 1.  Each pane row is therefore sent to two groups, (mid, b) and
+    (mid, b - 1), each holding at most 2n panes of one device whatever its volume;
+    the group's windows are then listed with array functions.  Nothing is copied
+    into all n windows of a pane before merging."""
     n = _panes_per_window(window_ms, slide_ms)
-    # Co-locate each device's panes by blocks of n panes: a window spans at most two
-    # blocks, so the map-side partial aggregate leaves at most two rows per window
-    # to shuffle instead of one per pane.  A hot device is spread over its blocks.
-    panes = _pane_evidence(events, slide_ms).repartition("mid", F.floor(F.col("pane") / F.lit(n)))
-    fanned = panes.select("*", F.explode(F.sequence(F.col("pane") - F.lit(n - 1), F.col("pane"))).alias("start"))
-    windows = fanned.groupBy("mid", "start").agg(
-        _merge_sets("uids"), _merge_sets("item_ids"), _merge_actions(),
-        F.bool_or("browsed").alias("browsed"))
+    panes = _pane_evidence(events, slide_ms).withColumn("blk", F.floor(F.col("pane") / F.lit(n)))
+    keyed = panes.select("*", F.explode(F.array(F.col("blk"), F.col("blk") - 1)).alias("kb"))
+    pane = F.struct("pane", "uids", "item_ids", "actions", "browsed")
+    groups = keyed.groupBy("mid", "kb").agg(F.array_sort(F.collect_list(pane)).alias("ps"))
+    first = F.col("kb") * F.lit(n)
+    starts = F.sequence(first, first + F.lit(n - 1))
+    listed = groups.select("mid", F.explode(F.transform(starts, lambda st: F.struct(
+        st.alias("start"),
+        F.filter("ps", lambda p: p["pane"].between(st, st + F.lit(n - 1))).alias("w")))).alias("x"))
+    w = F.col("x.w")
+    windows = listed.where(F.size(w) > 0).select(
+        "mid", F.col("x.start").alias("start"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform(w, lambda p: p["uids"])))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform(w, lambda p: p["item_ids"])))).alias("item_ids"),
+        F.flatten(F.transform(w, lambda p: p["actions"])).alias("events"),
+        F.exists(w, lambda p: p["browsed"]).alias("browsed"))
     return windows.select("mid", *_window_bounds(F.col("start"), window_ms, slide_ms),
                           "uids", "item_ids", "events", "browsed")
 
