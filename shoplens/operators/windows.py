@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 SIZE_MS = 3_600_000
 SLIDE_MS = 10_000
 PREFIX_BLOCK_SLIDES = 8_640  # positions per prefix-sum block: one day of 10 s slides
-DEFAULT_LG_K = 12
+DEFAULT_LG_K = 14  # 2^14 registers: about 0.8% relative error, so 5% is some 6 standard errors
 
 
 def _n(size_ms: int, slide_ms: int) -> int:
