@@ -13,7 +13,7 @@ from shoplens.sources import topics
 from shoplens.sources.tables import read_table
 
 DEFAULT_REPORT_DATE = dt.date(2024, 5, 8)
-DEFAULT_CUTOFF = dt.datetime(2024, 5, 9, 0, 0, 0)
+DEFAULT_CUTOFF = dt.datetime(2024, 5, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,11 @@ def unseen_launches(spark: SparkSession, folder: str,
     on the raw messages, so it prunes by arrival time before decoding."""
     msgs = topics.topic_pattern_source(_messages(spark, folder), topics.DEFAULT_LAUNCH_PATTERN,
                                        dedupe=False)
-    cut = F.lit(cutoff).cast("timestamp") if not isinstance(cutoff, str) else F.to_timestamp(F.lit(cutoff))
+    if isinstance(cutoff, str):
+        cutoff = dt.datetime.fromisoformat(cutoff)
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
+    cut = F.timestamp_micros(F.lit(int(cutoff.timestamp() * 1_000_000)))
     seen = activity.seen_devices(ingest.valid_launches(msgs.where(F.col("arrival_ts") < cut)))
     batch = ingest.valid_launches(topics.distinct_messages(msgs.where(F.col("arrival_ts") >= cut)))
     return activity.unseen_launches(batch, seen).select(*ingest.LAUNCH_COLUMNS)

@@ -19,10 +19,10 @@ WITH msgs AS (
   SELECT topic, part_no, msg_offset, arrival_ts,
          j->>'$.mid' AS mid, j->>'$.uid' AS uid, j->>'$.appid' AS appid, j->>'$.area' AS area,
          j->>'$.os' AS os, j->>'$.ch' AS ch, j->>'$.type' AS type, j->>'$.vs' AS vs,
-         CAST(j->>'$.ts' AS BIGINT) AS ts,
-         epoch_ms(CAST(j->>'$.ts' AS BIGINT)) AS event_time,
-         CAST(DATE '1970-01-01' + CAST(floor(CAST(j->>'$.ts' AS BIGINT) / 86400000.0) AS INTEGER) AS DATE) AS log_date,
-         lpad(CAST(CAST(floor(CAST(j->>'$.ts' AS BIGINT) / 3600000.0) AS BIGINT) % 24 AS VARCHAR), 2, '0') AS log_hour
+         TRY_CAST(j->>'$.ts' AS BIGINT) AS ts,
+         epoch_ms(TRY_CAST(j->>'$.ts' AS BIGINT)) AS event_time,
+         CAST(DATE '1970-01-01' + CAST(floor(TRY_CAST(j->>'$.ts' AS BIGINT) / 86400000.0) AS INTEGER) AS DATE) AS log_date,
+         lpad(CAST(CAST(floor(TRY_CAST(j->>'$.ts' AS BIGINT) / 3600000.0) AS BIGINT) % 24 AS VARCHAR), 2, '0') AS log_hour
   FROM parsed
   WHERE j IS NOT NULL AND json_type(j, '$.mid') = 'VARCHAR' AND json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
 ), first_launch AS (
@@ -205,3 +205,55 @@ SELECT c.* FROM change_log c
 WHERE c.entry_type = 'ROWDATA' AND regexp_full_match(c.database_name || '.' || c.table_name, 'shop\\..*')
   AND EXISTS (SELECT 1 FROM rules r WHERE r.table_name = c.table_name AND r.event_type = c.event_type)
 """
+
+UNSEEN_LAUNCHES_SQL = VALID_LAUNCHES + """
+, seen AS (
+  SELECT DISTINCT log_date, mid FROM valid_launches WHERE arrival_ts < TIMESTAMPTZ '2024-05-09 00:00:00+00'
+)
+SELECT v.topic, v.part_no, v.msg_offset, v.mid, v.uid, v.appid, v.area, v.os, v.ch, v.type, v.vs, v.ts,
+       v.event_time, v.log_date, v.log_hour
+FROM valid_launches v
+WHERE v.arrival_ts >= TIMESTAMPTZ '2024-05-09 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.log_date = v.log_date AND s.mid = v.mid)
+"""
+
+DAU_CUMULATIVE_SQL = VALID_LAUNCHES + """
+, hourly AS (SELECT log_date, log_hour, count(*) AS dau FROM first_launch GROUP BY log_date, log_hour),
+grid AS (
+  SELECT d.log_date, lpad(CAST(h AS VARCHAR), 2, '0') AS log_hour
+  FROM (SELECT DISTINCT log_date FROM hourly) d, range(0, 24) AS r(h)
+)
+SELECT g.log_date, g.log_hour,
+       CAST(sum(coalesce(h.dau, 0)) OVER (PARTITION BY g.log_date ORDER BY g.log_hour) AS BIGINT) AS cum_dau
+FROM grid g LEFT JOIN hourly h ON h.log_date = g.log_date AND h.log_hour = g.log_hour
+"""
+
+_IMAGES = """
+WITH images AS (
+  SELECT binlog_file, binlog_pos, i - 1 AS row_index, after_rows[i] AS image
+  FROM (SELECT *, generate_subscripts(after_rows, 1) AS i FROM change_log
+        WHERE entry_type = 'ROWDATA' AND database_name = 'shop' AND table_name = '{table}'
+          AND event_type IN ({types}))
+)
+"""
+
+CDC_LATEST_USERS_SQL = _IMAGES.format(table="user_info", types="'INSERT', 'UPDATE'") + """
+SELECT image['user_id'] AS user_id, image['login_name'] AS login_name, image['user_gender'] AS user_gender,
+       CASE WHEN regexp_full_match(coalesce(image['user_age'], ''), '[0-9]+') THEN TRY_CAST(image['user_age'] AS INTEGER) END AS user_age,
+       CASE WHEN regexp_full_match(coalesce(image['user_level'], ''), '[0-9]+') THEN TRY_CAST(image['user_level'] AS INTEGER) END AS user_level
+FROM (SELECT *, row_number() OVER (PARTITION BY image['user_id'] ORDER BY binlog_file DESC, binlog_pos DESC, row_index DESC) AS rn
+      FROM images WHERE coalesce(image['user_id'], '') <> '')
+WHERE rn = 1
+"""
+
+CAPTURED_ORDER_LINES_SQL = _IMAGES.format(table="order_detail", types="'INSERT'") + """
+SELECT image['id'] AS order_detail_id, image['order_id'] AS order_id, image['sku_id'] AS sku_id,
+       image['sku_name'] AS sku_name, image['sku_tm_id'] AS sku_tm_id,
+       CASE WHEN regexp_full_match(coalesce(image['sku_price'], ''), '-?[0-9]+(\\.[0-9]{0,2})?')
+            THEN TRY_CAST(image['sku_price'] AS DECIMAL(18,2)) END AS sku_price,
+       CASE WHEN regexp_full_match(coalesce(image['sku_num'], ''), '[0-9]+') THEN TRY_CAST(image['sku_num'] AS BIGINT) END AS sku_num,
+       image['create_time'] AS create_time
+FROM (SELECT *, row_number() OVER (PARTITION BY image['id'] ORDER BY binlog_file, binlog_pos, row_index) AS rn
+      FROM images WHERE coalesce(image['id'], '') <> '')
+WHERE rn = 1
+"""

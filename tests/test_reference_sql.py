@@ -25,6 +25,14 @@ CASES = [
     ("launch_activity_hourly", launches.launch_activity_hourly, ref.LAUNCH_ACTIVITY_HOURLY_SQL,
      ["log_date", "log_hour", "launches", "devices"]),
     ("seen_devices", launches.seen_devices, ref.SEEN_DEVICES_SQL, ["log_date", "mid"]),
+    ("unseen_launches", launches.unseen_launches, ref.UNSEEN_LAUNCHES_SQL,
+     ["topic", "part_no", "msg_offset", "mid", "uid", "appid", "area", "os", "ch", "type", "vs", "ts",
+      "event_time", "log_date", "log_hour"]),
+    ("dau_cumulative", launches.dau_cumulative, ref.DAU_CUMULATIVE_SQL, ["log_date", "log_hour", "cum_dau"]),
+    ("cdc_latest_users", orders.cdc_latest_users, ref.CDC_LATEST_USERS_SQL,
+     ["user_id", "login_name", "user_gender", "user_age", "user_level"]),
+    ("captured_order_lines", orders.captured_order_lines, ref.CAPTURED_ORDER_LINES_SQL,
+     ["order_detail_id", "order_id", "sku_id", "sku_name", "sku_tm_id", "sku_price", "sku_num", "create_time"]),
     ("rolling_unique_devices", launches.rolling_unique_devices, ref.ROLLING_UNIQUE_DEVICES_SQL,
      ["window_start", "window_end", "cnt"]),
     ("window_report", launches.window_report, ref.WINDOW_REPORT_SQL, ["window_start", "line"]),
