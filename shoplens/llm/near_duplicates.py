@@ -71,11 +71,16 @@ def nodes(sets: DataFrame, trees: int = TREES, depth: int = DEPTH, size: int = N
         if counts.where(F.col("members") > size).isEmpty():
             return leaves
         rows = rows.drop("members") if level < depth - 1 else rows
+    return leaves.union(paired_blocks(rows, size))
+
+
+def paired_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """(node, id): groups of (node, id, members) that are too large to compare at once, as pairs
+    of blocks of about half of ``size`` each, so that every two members still meet."""
     blocks = F.ceil(F.col("members") * 2 / size).cast("long")
     own = F.pmod(F.xxhash64("id"), blocks)
     pairs = rows.select("node", "id", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-    return leaves.union(pairs.select(
-        F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id"))
+    return pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id")
 
 
 def group_name(ids: list) -> int:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import contamination
 from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.pieces import encode
 from shoplens.llm.quality import fit_quality, quality
+from shoplens.llm.repeated_passages import repeated_passages
 from shoplens.llm.top_products import top_products
 from shoplens.llm.toxicity import fit_examples, toxicity
 
@@ -65,3 +67,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     vectors, net = fit_quality(docs.select(F.col("doc_id").alias("id"), "text"), learnt_labels(spark, folder, "quality"))
     return quality(docs, vectors, net).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                               (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """A SentencePiece model file of ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document."""
+    return encode(table(spark, folder, "documents"), piece_model()).withColumn("n_tokens", F.size("ids"))
+
+
+def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place where a passage of 20 words or more repeats, and which one stays."""
+    return repeated_passages(table(spark, folder, "documents"))

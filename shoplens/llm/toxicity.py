@@ -215,12 +215,14 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
                        np.array([w for r in rows for w in r.weight], float))
 
 
-def toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text",
+             carry: bool = False) -> DataFrame:
     """(id_col, score, evidence) for each row: ``score`` is the calibrated probability of label 1
     and ``evidence`` the nearest examples (id, label, cosine), nearest first.
 
     A text without any known term, an empty or a null one has no neighbours and gets the rate
-    of such examples.  Other columns are ignored.
+    of such examples.  Other columns are ignored; with ``carry``, a struct ``row`` of all columns of
+    ``docs`` follows, so that rows can be chosen by score without a join.
     """
     ids = docs.schema[id_col].dataType.simpleString()
     kind = pa.list_(pa.struct([("id", pa.int64() if index.ids.dtype.kind in "iu" else pa.string()), ("label", pa.int32()),
@@ -244,8 +246,11 @@ def toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_
                         {"id": e, "label": int(y), "cosine": c} for e, y, c in
                         zip(index.ids[best].tolist(), index.labels[best], cosine.tolist())])
                 scores[i], evidence[i] = known[key]
-            yield pa.record_batch([batch["id"], pa.array(scores), pa.array(evidence, kind)], names=[id_col, "score", "evidence"])
+            found = [batch["id"], pa.array(scores), pa.array(evidence, kind), *([batch["row"]] if carry else [])]
+            yield pa.record_batch(found, names=[id_col, "score", "evidence", *(["row"] if carry else [])])
 
     example = "bigint" if index.ids.dtype.kind in "iu" else "string"
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"`{id_col}` {ids}, score double, evidence array<struct<id: {example}, label: int, cosine: double>>")
+    schema = f"`{id_col}` {ids}, score double, evidence array<struct<id: {example}, label: int, cosine: double>>"
+    row = [F.struct("*").alias("row")] if carry else []
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *row).mapInArrow(
+        score, schema + (f", row {docs.schema.simpleString()}" if carry else ""))
