@@ -1,87 +1,124 @@
 """Token ids of texts by a SentencePiece model, and texts from token ids.
 
-Pieces of a model that splits at white space never reach across the start of a word.  A very
-long text can therefore be cut before any word: its parts are spread over the cluster and
-encoded independently, and their ids joined in order are those of the whole text.
+Long texts are cut into chunks, which the cluster works on side by side: a first pass finds
+how pieces can cross the edges of each chunk (see ``piece_scan``), a small fold for each text
+chooses the crossings, and a second pass encodes each chunk between its own.  The ids of a
+text's chunks in order are those of the whole text.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-PART_CHARS = 1_000_000  # longer texts are cut
-SPACE = "▁"  # how a model writes a space
-_WORD_START = re.compile(f"(?<=[^ {SPACE}])(?=[ {SPACE}]+[^ {SPACE}])")
+from shoplens.llm.piece_scan import SPACE, Pieces, crossings
+from shoplens.llm.storage import stored
 
+CHUNK_CHARS = 50_000  # longer texts are cut
+MARGIN = 64  # characters a chunk shares with its neighbours; more than a piece has
+ROWS_AT_ONCE = 500
 
-def cut_text(text: str, size: int) -> list[str]:
-    """Parts of about ``size`` characters, each but the first from the start of a word."""
-    parts, begin = [], 0
-    while len(text) - begin > size:
-        found = _WORD_START.search(text, begin + size)
-        if not found:
-            break
-        parts.append(text[begin:found.start()])
-        begin = found.start()
-    return [*parts, text[begin:]]
+
+def chunks(docs: DataFrame, size: int) -> DataFrame:
+    """(key, id, part, parts, begin, text): the chunks of each text of ``docs`` (id, text)."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text = SPACE + batch["text"][i].as_py().replace(" ", SPACE)
+                n, key = max(1, len(text) // size), uuid.uuid4().hex  # the last chunk takes the rest
+                for part in range(n):
+                    begin = max(0, part * size - MARGIN)
+                    yield pa.record_batch([pa.array([key]), batch["id"].slice(i, 1), pa.array([part], pa.int32()), pa.array([n], pa.int32()),
+                                           pa.array([part * size - begin], pa.int32()), pa.array([text[begin:(part + 1) * size + MARGIN if part < n - 1 else None]])],
+                                          names=["key", "id", "part", "parts", "begin", "text"])
+
+    return docs.mapInArrow(cut, f"key string, id {docs.schema['id'].dataType.simpleString()}, part int, parts int, begin int, text string")
+
+
+def encode_long(docs: DataFrame, model: bytes, size: int) -> DataFrame:
+    """(id, part, ids) of ``docs`` (id, text), a row for each chunk."""
+    def matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Pieces(SentencePieceProcessor(model_proto=model))
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                last = row["part"] == row["parts"] - 1
+                end = len(row["text"]) if last else row["begin"] + size
+                found.append([x for y in pieces.transfer(row["text"], row["begin"], end, row["part"] == 0, last) for x in y])
+            yield pa.record_batch([batch["key"], batch["part"], pa.array(found, pa.list_(pa.int32()))], names=["key", "part", "joins"])
+
+    def fold(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("part")
+        path = crossings([list(zip(*[iter(x.tolist())] * 4)) for x in rows["joins"]])
+        return pd.DataFrame({"key": rows["key"], "part": rows["part"], "entry": [list(x) for x in path[:-1]],
+                             "leave": [list(x) for x in path[1:]]})
+
+    def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Pieces(SentencePieceProcessor(model_proto=model))
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                first = row["begin"] - row["entry"][0]
+                end = len(row["text"]) if row["part"] == row["parts"] - 1 else row["begin"] + size + row["leave"][1]
+                found.append(pieces.encode(row["text"][first:end], tuple(row["entry"]), row["entry"][0]))
+            yield pa.record_batch([batch["id"], batch["part"], pa.array(found, pa.list_(pa.int32()))], names=["id", "part", "ids"])
+
+    # An id is given to each text once: chunks are written before they are used.
+    parts = stored(chunks(docs, size).repartition("key", "part"), "chunks")
+    edges = parts.select("key", "part", "parts", "begin", "text").mapInArrow(matrix, "key string, part int, joins array<int>")
+    chosen = edges.groupBy("key").applyInPandas(fold, "key string, part int, entry array<int>, leave array<int>")
+    return parts.join(chosen, ["key", "part"]).mapInArrow(
+        to_ids, f"id {docs.schema['id'].dataType.simpleString()}, part int, ids array<int>")
 
 
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
-           part_chars: int = PART_CHARS) -> DataFrame:
+           chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """(id_col, part, ids) of each row: the model's ids of its text.
 
-    A text of more than ``part_chars`` characters has several parts, counted from 0; its ids are
-    theirs in order.  An empty text has no ids, and a null text null ids.  Other columns are ignored.
+    A text of more than ``chunk_chars`` characters has several parts, counted from 0; its ids are
+    theirs in order.  An empty text has no ids, and a null text null ids.  Rows that repeat are each
+    encoded.  Other columns are ignored.  The model must be a byte-pair one that keeps texts as they are.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(batch["text"]):
-                parts = cut_text(text.as_py(), part_chars)
-                for j, part in enumerate(parts):
-                    yield pa.record_batch([batch["id"].slice(i, 1), pa.array([j], pa.int32()), pa.array([part])],
-                                          names=["id", "part", "text"])
-
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = SentencePieceProcessor(model_proto=model)
+        processor = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
-                texts, part = rows["text"].to_pylist(), rows["part"].to_pylist()
-                # The model puts a space before a text; later parts start with their own.
-                ids = pieces.encode([(t or "")[1:] if p else t or "" for t, p in zip(texts, part)], num_threads=1)
-                yield pa.record_batch([rows["id"], rows["part"], pa.array(
-                    [None if t is None else x for t, x in zip(texts, ids)], pa.list_(pa.int32()))], names=[id_col, "part", "ids"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.lit(0).alias("part"), F.col(text_col).alias("text"))
-    is_long = F.coalesce(F.length("text") > part_chars, F.lit(False))
-    parts = rows.where(is_long).select("id", "text").mapInArrow(split, f"id {id_type}, part int, text string")
-    schema = f"`{id_col}` {id_type}, part int, ids array<int>"
-    return rows.where(~is_long).mapInArrow(to_ids, schema).union(
-        parts.repartition(F.xxhash64("id", "part")).mapInArrow(to_ids, schema))
+            for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(i, ROWS_AT_ONCE)
+                texts = rows["text"].to_pylist()
+                ids = processor.encode([t or "" for t in texts], num_threads=1)
+                yield pa.record_batch([rows["id"], pa.array([0] * len(texts), pa.int32()), pa.array(
+                    [None if t is None else x for t, x in zip(texts, ids)], pa.list_(pa.int32()))], names=["id", "part", "ids"])
+
+    if chunk_chars <= 2 * MARGIN:
+        raise ValueError(f"chunk_chars must be over {2 * MARGIN}")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
+    short = rows.where(~is_long).mapInArrow(to_ids, f"id {rows.schema['id'].dataType.simpleString()}, part int, ids array<int>")
+    return short.union(encode_long(rows.where(is_long), model, chunk_chars)).withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, model: bytes, id_col: str = "doc_id") -> DataFrame:
-    """(id_col, part, text) of (id_col, part, ids): the text that the ids stand for.  The texts of
-    a row's parts in order make the whole text; null ids give a null text."""
+    """(id_col, part, text) of (id_col, part, ids): the text that the ids stand for.
+
+    The texts of a row's parts in order make the whole text.  Null ids give a null text."""
     id_type = tokens.schema[id_col].dataType.simpleString()
 
     def to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = SentencePieceProcessor(model_proto=model)
+        lead = pieces.encode("\n")  # what comes first loses a space; later parts keep theirs
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
-                ids = rows["ids"].to_pylist()
-                texts = pieces.decode([x or [] for x in ids], num_threads=1)
+            for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(i, ROWS_AT_ONCE)
+                ids, later = rows["ids"].to_pylist(), rows["part"].to_pylist()
+                texts = pieces.decode([lead + (x or []) if p else x or [] for x, p in zip(ids, later)], num_threads=1)
                 yield pa.record_batch([rows["id"], rows["part"], pa.array([
-                    None if x is None else f" {t}" if p and x else t for x, t, p in zip(ids, texts, rows["part"].to_pylist())],
-                    pa.string())], names=[id_col, "part", "text"])
+                    None if x is None else t[1:] if p else t for x, t, p in zip(ids, texts, later)], pa.string())],
+                    names=[id_col, "part", "text"])
 
     return tokens.select(F.col(id_col).alias("id"), "part", "ids").mapInArrow(to_text, f"`{id_col}` {id_type}, part int, text string")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import contamination
+from shoplens.llm.licences import common_licences, licence_matches
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.pieces import encode
 from shoplens.llm.quality import fit_quality, quality
@@ -76,10 +77,15 @@ def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; long ones have several rows."""
     return encode(table(spark, folder, "documents"), piece_model()).withColumn("n_tokens", F.size("ids"))
 
 
 def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every place where a passage of 20 words or more repeats, and which one stays."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def known_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, and lines of documents, that are the text or notice of a common licence."""
+    return licence_matches(table(spark, folder, "documents"), common_licences(spark))
