@@ -13,6 +13,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.near_duplicates import NODE_SIZE, likely_groups, paired_blocks, signatures
@@ -78,7 +79,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         ((F.col("doc") == F.col("first.doc")) & (F.col("line") == F.col("first.line"))).alias("kept"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
     """Texts without the lines of the given numbers."""
     def cut(value: str | None, numbers: object) -> str | None:

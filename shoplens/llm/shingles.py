@@ -99,7 +99,7 @@ def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     factors = _powers(width + 1)
     rolling = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for i in range(width):
-        rolling += words[i:len(words) - width + 1 + i] * factors[i]
+        rolling += words[i:i + len(rolling)] * factors[i]
     rolling = mix(rolling)
     for count, end in zip(counts.tolist(), ends.tolist()):
         if count >= width:
