@@ -63,12 +63,13 @@ def nodes(sets: DataFrame, trees: int = TREES, depth: int = DEPTH, size: int = N
     leaves = None
     for level in range(depth):
         rows = rows.withColumn("node", F.xxhash64("node", F.col("path")[level]))
-        counts = stored(rows.groupBy("node").agg(F.count("*").alias("members")).where("members > 1"), "nodes")
-        rows = rows.join(counts, "node")
+        counts = rows.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
+        # Written once for each level: the next one reads the large nodes alone.
+        rows = stored(rows.join(counts, "node"), "nodes")
         leaf = rows.where(F.col("members") <= size).select("node", "id")
         leaves = leaf if leaves is None else leaves.union(leaf)
         rows = rows.where(F.col("members") > size)
-        if counts.where(F.col("members") > size).isEmpty():
+        if rows.isEmpty():
             return leaves
         rows = rows.drop("members") if level < depth - 1 else rows
     return leaves.union(paired_blocks(rows, size))
@@ -101,8 +102,12 @@ def likely_groups(leaves: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         share = percent / 100
         least = tokens.shape[1] * share - 6 * np.sqrt(tokens.shape[1] * share * (1 - share))
         near = np.empty((len(rows), len(rows)), bool)
-        for i in range(len(rows)):
-            near[i] = (tokens == tokens[i]).sum(axis=1) >= least
+        columns = np.ascontiguousarray(tokens.T)
+        for i in range(0, len(rows), 64):
+            equal = np.zeros((min(64, len(rows) - i), len(rows)), np.uint8)
+            for column in columns:
+                equal += column[i:i + 64, None] == column
+            near[i:i + 64] = equal >= least
         near &= 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
         root = forest(near)
         alone = np.bincount(root, minlength=len(root))[root] < 2

@@ -76,7 +76,7 @@ def group_links(groups: DataFrame, texts: DataFrame, percent: int, width: int =
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
                 packed = [s.tobytes() for s in shingle_sets(part["text"], width)]
-                yield pa.record_batch([part["id"], pa.array(packed, pa.binary())], names=["id", "shingles"])
+                yield pa.record_batch([part["id"], part["groups"], pa.array(packed, pa.binary())], names=["id", "groups", "shingles"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
@@ -84,7 +84,9 @@ def group_links(groups: DataFrame, texts: DataFrame, percent: int, width: int =
         child = root != np.arange(len(rows))
         return pd.DataFrame({"a": rows["id"][child].to_numpy(), "b": rows["id"].to_numpy()[root[child]]})
 
-    wanted = groups.select("id").distinct()
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(to_sets, f"id {id_type}, shingles binary")
-    return (groups.join(sets, "id").groupBy("group")
+    # Members grow with the texts, so neither side is broadcast: the plan is the same at any size.
+    members = groups.groupBy("id").agg(F.collect_list("group").alias("groups")).hint("merge")
+    sets = texts.select("id", "text").join(members, "id").select("id", "groups", "text").mapInArrow(
+        to_sets, f"id {id_type}, groups array<bigint>, shingles binary")
+    return (sets.select(F.explode("groups").alias("group"), "id", "shingles").groupBy("group")
             .applyInPandas(compare, f"a {id_type}, b {id_type}"))
