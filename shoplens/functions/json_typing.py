@@ -4,8 +4,8 @@ Payloads are decoded once with ``from_json`` and a declared schema.  Fields whos
 JSON kind decides validity (a device id must be a JSON string, a time a JSON
 integer) are declared as VARIANT, so a quoted number, a fraction, a word or a JSON
 null stays recognisable instead of being coerced; the other fields are read as
-text.  A ``_corrupt_record`` column flags payloads that are not a JSON object
-(truncated text, arrays, bare values).
+text.  The payload is read as the one element of an array, so text after the object,
+a second object, an array or a bare value is not taken for an object.
 """
 
 from __future__ import annotations
@@ -13,20 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
-
 
 def decode_object(payload: Column, kinded: list[str], text: list[str]) -> Column:
-    """Struct of the payload's fields: ``kinded`` as VARIANT, ``text`` as STRING,
-    plus ``_corrupt_record`` (non-null when the payload is not a JSON object)."""
-    fields = [f"`{k}` VARIANT" for k in kinded] + [f"`{t}` STRING" for t in text] + [f"{CORRUPT} STRING"]
-    return F.from_json(payload, ", ".join(fields),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Struct of the payload's fields: ``kinded`` as VARIANT, ``text`` as STRING; NULL
+    when the payload is not exactly one JSON object."""
+    fields = ", ".join([f"`{k}`: VARIANT" for k in kinded] + [f"`{t}`: STRING" for t in text])
+    found = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{fields}>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def is_json_object(decoded: Column) -> Column:
     """True when the decoded payload was a JSON object."""
-    return decoded.isNotNull() & decoded[CORRUPT].isNull()
+    return decoded.isNotNull()
 
 
 def json_kind(value: Column) -> Column:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``$`` would also match before a last line feed; ``\z`` is the end of the text alone.
 # Plain decimal: optional minus, digits, optional point with at most two decimals.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-DIGITS = r"^[0-9]+$"
+PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]{0,2})?\z"
+DIGITS = r"\A[0-9]+\z"
 # yyyy-MM-dd HH:mm:ss with a space separator and two-digit fields.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 

@@ -156,12 +156,22 @@ def alert_windows(events: DataFrame, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
     return alerting.select("mid", F.explode(F.sequence("pos", F.col("next") - 1)).alias("start"))
 
 
+def last_in_minute(windows: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """(mid, start) of the last of a device's windows that end in the same UTC minute."""
+    end = F.col("start") * F.lit(slide_ms) + F.lit(window_ms)
+    return windows.groupBy("mid", F.floor(end / F.lit(60_000)).alias("minute")).agg(
+        F.max("start").alias("start")).select("mid", "start")
+
+
 def coupon_alerts(events: DataFrame, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
-                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS, per_minute: bool = False) -> DataFrame:
     """Alerting device windows with their evidence; ``ts`` is the window end in
-    epoch ms, so replaying the same events gives the same alerts."""
+    epoch ms, so replaying the same events gives the same alerts.  ``per_minute``
+    gathers only the last window of each device and minute."""
     n = _panes_per_window(window_ms, slide_ms)
     keys = alert_windows(events, min_accounts, window_ms, slide_ms)
+    if per_minute:
+        keys = last_in_minute(keys, window_ms, slide_ms)
     wanted = keys.select("mid", "start", F.explode(
         F.sequence(F.col("start"), F.col("start") + F.lit(n - 1))).alias("pane"))
     # Only events of panes that belong to an alerting window are regrouped.

@@ -2,8 +2,7 @@
 change types, flatten row images to JSON messages and route them to topics; and
 rebuild current tables (buyer profiles, order lines) from the captured images.
 
-The rules table is a handful of rows, so joins against it are broadcast; every
-other input grows with the log and is left to the planner.
+Joins are left to the planner, which broadcasts the rules while they are few.
 """
 
 from __future__ import annotations
@@ -26,22 +25,21 @@ def row_entries(change_log: DataFrame, subscription: str = DEFAULT_SUBSCRIPTION)
                     F.coalesce(F.col("table_name"), F.lit("")))
     return change_log.where((F.col("entry_type") == "ROWDATA")
                             & F.col("table_name").isNotNull()
-                            & full.rlike(f"^(?:{subscription})$")).select(*CHANGE_LOG_COLUMNS)
+                            & full.rlike(rf"\A(?:{subscription})\z")).select(*CHANGE_LOG_COLUMNS)
 
 
 def rule_expansion(rules: DataFrame) -> DataFrame:
     """One row per (table_name, event_type) of the rules: types split on commas,
-    trimmed, upper-cased, empty parts dropped, repeats collapsed."""
+    trimmed of white space, upper-cased, empty parts dropped, repeats collapsed."""
     parts = rules.select("table_name", "topic", F.explode(F.split(F.col("types"), ",")).alias("t"))
-    return (parts.select("table_name", F.upper(F.trim(F.col("t"))).alias("event_type"), "topic")
+    return (parts.select("table_name", F.upper(F.regexp_replace("t", r"\A\s+|\s+\z", "")).alias("event_type"), "topic")
             .where(F.col("event_type") != "").dropDuplicates(["table_name", "event_type"])
             .select("table_name", "event_type", "topic"))
 
 
 def monitored_changes(entries: DataFrame, expanded_rules: DataFrame) -> DataFrame:
-    """Entries whose (table_name, event_type) is configured.  The rules are a
-    bounded configuration table, so they are broadcast (a map-side filter)."""
-    keys = F.broadcast(expanded_rules.select("table_name", "event_type"))
+    """Entries whose (table_name, event_type) is configured."""
+    keys = expanded_rules.select("table_name", "event_type")
     return entries.join(keys, ["table_name", "event_type"], "left_semi").select(*CHANGE_LOG_COLUMNS)
 
 
@@ -56,8 +54,8 @@ def after_images(changes: DataFrame) -> DataFrame:
 
 
 def route(images: DataFrame, expanded_rules: DataFrame) -> DataFrame:
-    """Each flattened change with its table's topic (broadcast lookup)."""
-    topics = F.broadcast(expanded_rules.select("table_name", "topic").distinct())
+    """Each flattened change with its table's topic."""
+    topics = expanded_rules.select("table_name", "topic").distinct()
     return images.join(topics, "table_name").select(
         "topic", "binlog_file", "binlog_pos", "row_index", "payload")
 
@@ -87,7 +85,8 @@ def latest_users(change_log: DataFrame) -> DataFrame:
     (binlog_file, binlog_pos, row_index); a later image replaces the whole row."""
     img = _images(change_log, "user_info", ["INSERT", "UPDATE"]).where(
         F.coalesce(F.col("image")["user_id"], F.lit("")) != "")
-    best = F.max_by("image", F.struct(*LOG_ORDER)).alias("_u")
+    fields = ["login_name", "user_gender", "user_age", "user_level"]
+    best = F.max_by(F.struct(*[F.col("image")[f].alias(f) for f in fields]), F.struct(*LOG_ORDER)).alias("_u")
     latest = img.groupBy(F.col("image")["user_id"].alias("user_id")).agg(best)
     u = F.col("_u")
     return latest.select(
@@ -100,7 +99,8 @@ def captured_order_lines(change_log: DataFrame) -> DataFrame:
     the smallest log position)."""
     img = _images(change_log, "order_detail", ["INSERT"]).where(
         F.coalesce(F.col("image")["id"], F.lit("")) != "")
-    best = F.min_by("image", F.struct(*LOG_ORDER)).alias("_l")
+    fields = ["order_id", "sku_id", "sku_name", "sku_tm_id", "sku_price", "sku_num", "create_time"]
+    best = F.min_by(F.struct(*[F.col("image")[f].alias(f) for f in fields]), F.struct(*LOG_ORDER)).alias("_l")
     first = img.groupBy(F.col("image")["id"].alias("order_detail_id")).agg(best)
     i = F.col("_l")
     return first.select(

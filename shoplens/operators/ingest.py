@@ -153,7 +153,7 @@ def classify_orders(images: DataFrame) -> DataFrame:
                .when(~is_plain_decimal(amount_text), F.lit("bad_amount"))
                .when(~is_exact_datetime_text(created), F.lit("bad_time")))
     cols = [img[f].alias(f) for f in ORDER_FIELDS if f != "total_amount"]
-    extra = [x for x in ("exec_ts",) if x in images.columns]
+    extra = [x for x in ("exec_ts", "payload") if x in images.columns]
     return images.select(
         "binlog_file", "binlog_pos", "row_index", *extra, "image", reason.alias("reason"),
         parse_plain_decimal(amount_text).alias("total_amount"), *cols,
@@ -177,11 +177,12 @@ def order_rejects(images: DataFrame) -> DataFrame:
         *IMAGE_COORDINATES, "reason", F.to_json("image").alias("image"))
 
 
-def order_table(orders: DataFrame) -> DataFrame:
+def order_table(orders: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """The keyed order table: one row per id, the image with the smallest
     (binlog_file, binlog_pos, row_index).  A partial (map-side) min per id runs
-    before the shuffle, so re-delivered copies never cross the network twice."""
-    fields = [f for f in ORDER_FIELDS if f != "id"] + ["create_date", "create_hour"]
+    before the shuffle, so re-delivered copies never cross the network twice.  Only
+    ``fields`` (by default all) besides the id are shuffled and returned."""
+    fields = fields or [f for f in ORDER_FIELDS if f != "id"] + ["create_date", "create_hour"]
     best = F.min(F.struct(*IMAGE_COORDINATES, *fields)).alias("_o")
     return orders.groupBy("id").agg(best).select(
-        "id", *[F.col(f"_o.{f}").alias(f) for f in fields]).select(*ORDER_FIELDS, "create_date", "create_hour")
+        "id", *[F.col(f"_o.{f}").alias(f) for f in fields])

@@ -25,12 +25,11 @@ def sales_by_region(orders: DataFrame, province: DataFrame, day=None) -> DataFra
     """Orders and revenue per province id (text), with the province's name.
 
     Orders are aggregated first (partial aggregation map-side), so the name lookup
-    joins one row per province id; the province table is a fixed list of regions
-    and is broadcast."""
+    joins one row per province id."""
     if day is not None:
         orders = orders.where(F.col("create_date") == F.lit(day).cast("date"))
     per_id = orders.groupBy("province_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total_amount").cast("decimal(28,2)").alias("revenue"))
-    names = F.broadcast(province.select("province_id", "name"))
+    names = province.select("province_id", "name")
     return per_id.join(names, "province_id", "left").select("province_id", "name", "orders", "revenue")

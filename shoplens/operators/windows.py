@@ -109,12 +109,13 @@ def approx_unique_devices(launches: DataFrame, size_ms: int = SIZE_MS, slide_ms:
              .withColumn("blk", F.floor(F.col("pane") / F.lit(n))))
     blk_order = Window.partitionBy("blk").orderBy("pane")
     grow = blk_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shrink = blk_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the block's end backwards: a frame that grows by one pane for each row.
+    grow_back = Window.partitionBy("blk").orderBy(F.desc("pane")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blk_start = F.col("blk") * F.lit(n)
     parts = panes.select(
         "pane", "blk",
         _union("sk").over(grow).alias("prefix"),
-        _union("sk").over(shrink).alias("suffix"),
+        _union("sk").over(grow_back).alias("suffix"),
         F.lag("pane").over(blk_order).alias("prev"),
         F.lead("pane").over(blk_order).alias("next"))
     # Window s = [s, s + n - 1] in panes, block b = s div n.  Its suffix part is the

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.functions.calendar import utc_date_of_ms
 from shoplens.operators import alerts, ingest
 from shoplens.sources.tables import read_table
 
@@ -25,7 +27,13 @@ def coupon_alerts(spark: SparkSession, folder: str,
 
 def alerts_per_minute(spark: SparkSession, folder: str,
                       min_accounts: int = alerts.DEFAULT_MIN_ACCOUNTS) -> DataFrame:
-    return alerts.alerts_per_minute(coupon_alerts(spark, folder, min_accounts))
+    return alerts.alerts_per_minute(alerts.coupon_alerts(events(spark, folder), min_accounts, per_minute=True))
+
+
+def alert_days(spark: SparkSession, folder: str) -> DataFrame:
+    """(alert_date) of every alert document, without its evidence."""
+    last = alerts.last_in_minute(alerts.alert_windows(events(spark, folder)))
+    return last.select(utc_date_of_ms(F.col("start") * alerts.SLIDE_MS + alerts.WINDOW_MS).alias("alert_date"))
 
 
 def alert_summary(spark: SparkSession, folder: str,

@@ -61,21 +61,22 @@ def order_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.order_rejects(ingest.order_insert_images(_log(spark, folder)))
 
 
-def order_table(spark: SparkSession, folder: str) -> DataFrame:
+def order_table(spark: SparkSession, folder: str, fields: list[str] | None = None) -> DataFrame:
     """The keyed order table (one row per id), computed from the whole log."""
-    return ingest.order_table(ingest_orders(spark, folder))
+    return ingest.order_table(ingest_orders(spark, folder), fields)
 
 
 def gmv_total(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.gmv_total(order_table(spark, folder))
+    return revenue.gmv_total(order_table(spark, folder, ["create_date", "total_amount"]))
 
 
 def gmv_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.gmv_hourly(order_table(spark, folder))
+    return revenue.gmv_hourly(order_table(spark, folder, ["create_date", "create_hour", "total_amount"]))
 
 
 def sales_by_region(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return revenue.sales_by_region(order_table(spark, folder), read_table(spark, folder, "province"), day)
+    orders = order_table(spark, folder, ["create_date", "province_id", "total_amount"])
+    return revenue.sales_by_region(orders, read_table(spark, folder, "province"), day)
 
 
 # --- sale detail -------------------------------------------------------------------

@@ -59,4 +59,4 @@ def day_over_day(spark: SparkSession, folder: str, metric: str = "dau") -> DataF
 def daily_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     dau, new, act = _daily_activity(spark, folder)
     return reports.daily_kpi_summary(dau, new, act, orders.gmv_total(spark, folder),
-                                     events.alerts_per_minute(spark, folder))
+                                     events.alert_days(spark, folder))

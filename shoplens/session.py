@@ -38,10 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names a folder every executor can reach; it is read,
     never overridden.  Only when it is unset (a laptop or a test run) is a fresh
-    folder made under the system temporary directory and registered.
+    folder made under the system temporary directory and registered; executors on
+    other machines could not read it, so a cluster without the setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shoplens-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

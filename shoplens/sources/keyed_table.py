@@ -153,9 +153,12 @@ class KeyedTable:
         matching ``closed`` (a Column on the partition column) resolved to one
         version per key, every other row copied unchanged with its batch id.  Keys
         include the partition column, so closed and open rows never compete.
+        Resolved rows go to the last committed batch, so that any later batch still
+        wins over them, and every batch id stays committed: a stream goes on with
+        its next id, and a replayed old batch changes nothing.
         Readers switch to the returned table once it is complete."""
         ids = self.batch_ids()
-        compacted_id = (ids[-1] + 1) if ids else 0
+        compacted_id = ids[-1] if ids else 0
         names = [f.name for f in self.schema.fields]
         closed_rows = self.resolved(closed).select(*names).withColumn(BATCH_COLUMN, F.lit(compacted_id).cast("bigint"))
         open_rows = self.versions().where(~closed).select(*names, BATCH_COLUMN)
@@ -167,5 +170,7 @@ class KeyedTable:
             if name.startswith(f"{BATCH_COLUMN}="):
                 fs.rename(os.path.join(staging, name), os.path.join(new_root, name))
         fs.delete_own(staging)
+        for batch_id in ids:
+            fs.mkdirs(os.path.join(new_root, f"{BATCH_COLUMN}={batch_id}"))
         return KeyedTable(self.spark, new_root, self.schema, self.key, self.order, self.keep,
                           self.partition, self.columns)

@@ -40,7 +40,7 @@ def topic_source(messages: DataFrame, topic: str = DEFAULT_LAUNCH_TOPIC,
 
 def topic_pattern_filter(pattern: str):
     """Whole-name, case-sensitive regular-expression match on the topic."""
-    return F.col("topic").rlike(f"^(?:{pattern})$")
+    return F.col("topic").rlike(rf"\A(?:{pattern})\z")
 
 
 def topic_pattern_source(messages: DataFrame, pattern: str = DEFAULT_LAUNCH_PATTERN,

@@ -56,38 +56,38 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
         ev = ingest.events_from_log(batch, dedupe=False).withColumn(
             "pane", F.floor(F.col("ts") / F.lit(slide)))
         ev = ev.select(*[f.name for f in EVENT_STORE_SCHEMA.fields]).persist()
+        held = [ev]
         try:
             store.write_batch(ev, batch_id)
-            bounds = ev.agg(F.min("pane"), F.max("pane")).first()
-            if bounds[0] is None:
-                docs.write_batch(spark.createDataFrame([], stores.LIVE_ALERT_SCHEMA), batch_id)
-                return
             # Minutes whose documents the batch can change: windows containing pane
             # p end from (p + 1) * slide to (p + n) * slide.
             first_m = F.floor((F.col("pane") + 1) * F.lit(slide) / F.lit(MINUTE_MS))
             last_m = F.floor((F.col("pane") + n) * F.lit(slide) / F.lit(MINUTE_MS))
             touched = ev.select("mid", "pane").distinct().select(
                 "mid", F.explode(F.sequence(first_m, last_m)).alias("minute")).distinct().persist()
+            held.append(touched)
             # Windows ending in minute M start in panes [M*k - n, M*k - n + k - 1]
             # (k panes per minute) and so cover panes [M*k - n, M*k + k - 2].
             lo = F.col("minute") * per_minute - n
             needed = touched.select("mid", F.explode(F.sequence(lo, lo + per_minute - 1 + n - 1)).alias("pane")).distinct()
-            lo_day = (bounds[0] - n - per_minute) * slide // 86_400_000
-            hi_day = (bounds[1] + n + per_minute) * slide // 86_400_000
-            day_range = F.col("log_date").between(F.date_from_unix_date(F.lit(int(lo_day))),
-                                                  F.date_from_unix_date(F.lit(int(hi_day))))
-            history = (store.versions().where(day_range).join(needed, ["mid", "pane"], "left_semi")
-                       .drop("pane", "batch").persist())
-            found = alerts.coupon_alerts(history, min_accounts)
+            # Only the days that hold such panes are read, however far apart they lie.
+            days = [r[0] for r in needed.select(utc_date_of_ms(F.col("pane") * slide)).distinct().collect()]
+            if not days:
+                docs.write_batch(spark.createDataFrame([], stores.LIVE_ALERT_SCHEMA), batch_id)
+                return
+            history = (store.versions().where(F.col("log_date").isin(days))
+                       .join(needed, ["mid", "pane"], "left_semi").drop("pane", "batch").persist())
+            held.append(history)
+            found = alerts.coupon_alerts(history, min_accounts, per_minute=True)
             found = found.withColumn("minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
             found = found.join(touched, ["mid", "minute"], "left_semi").drop("minute")
             fresh = alerts.alerts_per_minute(found).withColumn("removed", F.lit(False)).persist()
+            held.append(fresh)
             # Documents stored before for an affected minute that no longer alerts.
             touched_ids = touched.select(
                 alerts.doc_id(F.col("mid"), F.col("minute") * F.lit(MINUTE_MS)).alias("doc_id"),
                 utc_date_of_ms(F.col("minute") * F.lit(MINUTE_MS)).alias("alert_date"))
-            stored = docs.read(F.col("alert_date").between(
-                F.date_from_unix_date(F.lit(int(lo_day))), F.date_from_unix_date(F.lit(int(hi_day + 1)))))
+            stored = docs.read(F.col("alert_date").isin(days))
             stale = (stored.where(~F.col("removed")).select("doc_id", "alert_date", "mid")
                      .join(touched_ids, ["doc_id", "alert_date"], "left_semi")
                      .join(fresh.select("doc_id"), "doc_id", "left_anti"))
@@ -98,10 +98,9 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
                 F.lit(True).alias("removed"), "alert_date")
             docs.write_batch(fresh.select(*[f.name for f in stores.LIVE_ALERT_SCHEMA.fields])
                              .unionByName(removals), batch_id)
-            for frame in (fresh, history, touched):
-                frame.unpersist()
         finally:
-            ev.unpersist()
+            for frame in held:
+                frame.unpersist()
 
     return handle
 

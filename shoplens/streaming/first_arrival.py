@@ -70,7 +70,9 @@ def batch_handler(spark: SparkSession, table_root: str, progress_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        earlier = progress.versions().where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+        # Each batch carries the greatest time so far, so the one before this says it all.
+        before = max((i for i in progress.batch_ids() if i < batch_id), default=-1)
+        earlier = progress.versions().where(F.col("batch") == before).agg(F.max("max_ts")).first()[0]
         msgs = topics.distinct_messages(batch.where(topics.topic_pattern_filter(pattern)))
         valid = ingest.classify_launches(msgs).where(F.col("reason").isNull()).persist()
         try:
