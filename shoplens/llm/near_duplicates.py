@@ -16,15 +16,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.set_links import forest, group_links
+from shoplens.llm.set_links import forest, group_links, whole_groups
 from shoplens.llm.shingles import MinHash, set_digest, shingle_sets
 from shoplens.llm.storage import stored
 
@@ -93,29 +93,40 @@ def likely_groups(leaves: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """(group, id): members of a node that their signatures connect at well under the
     threshold.  A group that several trees find is returned once."""
     id_type = sets.schema["id"].dataType.simpleString()
+    share = percent / 100
 
-    def narrow(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id", ignore_index=True)
-        tokens = np.stack(rows["tokens"].to_list())
-        size = rows["n_shingles"].to_numpy()
+    def alike(tokens: np.ndarray, size: np.ndarray) -> np.ndarray:
         # Six standard deviations of the estimate under the threshold.
-        share = percent / 100
         least = tokens.shape[1] * share - 6 * np.sqrt(tokens.shape[1] * share * (1 - share))
-        near = np.empty((len(rows), len(rows)), bool)
+        near = np.empty((len(size), len(size)), bool)
         columns = np.ascontiguousarray(tokens.T)
-        for i in range(0, len(rows), 64):
-            equal = np.zeros((min(64, len(rows) - i), len(rows)), np.uint8)
+        for i in range(0, len(size), 64):
+            equal = np.zeros((min(64, len(size) - i), len(size)), np.uint8)
             for column in columns:
                 equal += column[i:i + 64, None] == column
             near[i:i + 64] = equal >= least
-        near &= 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
-        root = forest(near)
-        alone = np.bincount(root, minlength=len(root))[root] < 2
-        groups = rows["id"].groupby(root).transform(lambda ids: group_name(ids.tolist()))
-        return pd.DataFrame({"group": groups, "id": rows["id"]})[~alone]
-
-    return (leaves.join(sets, "id").groupBy("node").applyInPandas(narrow, f"group bigint, id {id_type}")
-            .distinct())
+        return near & (100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size))
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, "node"):
+            size = table["n_shingles"].to_numpy()
+            tokens = table["tokens"].combine_chunks().flatten().to_numpy().reshape(len(size), -1)
+            names, members = [], []
+            for begin, end in pairwise(cuts.tolist()):
+                near = alike(tokens[begin:end], size[begin:end])
+                linked = np.flatnonzero(near.sum(axis=0) > 1)
+                root = linked[forest(near[np.ix_(linked, linked)])]
+                for first in np.unique(root):
+                    own = begin + linked[root == first]
+                    names += [group_name(table["id"].take(own).to_pylist())] * len(own)
+                    members.append(own)
+            if members:
+                ids = table["id"].take(np.concatenate(members)).combine_chunks()
+                yield pa.record_batch([pa.array(names, pa.int64()), ids], names=["group", "id"])
+
+    rows = leaves.join(sets.select("id", "n_shingles", "tokens"), "id")
+    return (rows.repartition("node").sortWithinPartitions("node", "id")
+            .mapInArrow(narrow, f"group bigint, id {id_type}").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,

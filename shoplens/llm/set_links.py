@@ -63,6 +63,23 @@ def exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * union
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables that hold all rows of their keys, and where each key's rows begin and end, from
+    batches sorted by the integer column ``key``.  Many small groups share a table."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        keys = table[key].to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        last = int(cuts[-1]) if len(cuts) else 0
+        held = table.slice(last)
+        if last:
+            yield table.slice(0, last).combine_chunks(), np.concatenate([[0], cuts])
+    if held is not None and held.num_rows:
+        yield held.combine_chunks(), np.array([0, held.num_rows])
+
+
 def group_links(groups: DataFrame, texts: DataFrame, percent: int, width: int = 5) -> DataFrame:
     """Links (a, b) between ids of one group whose shingle sets are alike.
 
