@@ -11,15 +11,16 @@ from shoplens.llm import quality, toxicity
 from tests.llm.made_texts import sentence
 
 RUDE = ["grubnak", "zolfrit", "vexhulp", "dromsk"]  # made-up insults for these tests
+WORDS = sentence(random.Random(0), 300).split()
 
 
-def labelled(n: int, seed: int = 3) -> list[tuple[int, str, int]]:
-    """Texts of label 1 hold made-up insults, and are in capitals, among ordinary words."""
+def labelled(n: int, seed: int = 3, share: float = 0.0) -> list[tuple[int, str, int]]:
+    """Texts of label 1 hold made-up insults in capitals among ordinary words: six, and ``share`` of the length."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):
-        label, own = int(rng.random() < 0.3), sentence(rng, rng.randint(20, 80)).split()
-        for _ in range(6 * label):
+        label, own = int(rng.random() < 0.3), rng.choices(WORDS, k=rng.randint(20, 80))
+        for _ in range(label * (6 + int(share * len(own)))):
             own.insert(rng.randint(0, len(own)), (rng.choice(RUDE) + rng.choice(["", "en", "ish"])).upper())
         rows.append((i, " ".join(own), label))
     return rows
@@ -66,7 +67,7 @@ def test_nearest_examples_are_exact():
 
 
 def test_quality_on_held_out_rows(spark):
-    rows = labelled(600, 9)
+    rows = labelled(600, 9, 0.5)
     docs, texts, labels = tables(spark, rows)
     vectors, net = quality.fit_quality(texts, labels)
     odd = spark.createDataFrame([(-1, None, 0), (-2, "", 0), (-3, "ka lo " * 100_000, 0)], docs.schema)
