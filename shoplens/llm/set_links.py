@@ -101,8 +101,7 @@ def group_links(groups: DataFrame, texts: DataFrame, percent: int, width: int =
         child = root != np.arange(len(rows))
         return pd.DataFrame({"a": rows["id"][child].to_numpy(), "b": rows["id"].to_numpy()[root[child]]})
 
-    # Members grow with the texts, so neither side is broadcast: the plan is the same at any size.
-    members = groups.groupBy("id").agg(F.collect_list("group").alias("groups")).hint("merge")
+    members = groups.groupBy("id").agg(F.collect_list("group").alias("groups"))
     sets = texts.select("id", "text").join(members, "id").select("id", "groups", "text").mapInArrow(
         to_sets, f"id {id_type}, groups array<bigint>, shingles binary")
     return (sets.select(F.explode("groups").alias("group"), "id", "shingles").groupBy("group")
