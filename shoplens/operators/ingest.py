@@ -153,7 +153,7 @@ def classify_orders(images: DataFrame) -> DataFrame:
                .when(~is_plain_decimal(amount_text), F.lit("bad_amount"))
                .when(~is_exact_datetime_text(created), F.lit("bad_time")))
     cols = [img[f].alias(f) for f in ORDER_FIELDS if f != "total_amount"]
-    extra = [x for x in ("exec_ts", "payload") if x in images.columns]
+    extra = [x for x in ("exec_ts", "event_type", "payload") if x in images.columns]
     return images.select(
         "binlog_file", "binlog_pos", "row_index", *extra, "image", reason.alias("reason"),
         parse_plain_decimal(amount_text).alias("total_amount"), *cols,
