@@ -15,6 +15,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|head|header"
                     r"|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b" + _TAG_REST, re.I)
 _TAG = re.compile(r"<[a-z/!?]" + _TAG_REST + r"|<[a-z/!?][^<>]*>", re.I)
+_CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -72,6 +74,49 @@ def decoded(payload: bytes, content_type: str) -> str:
         return payload.decode("utf-8", "replace")
 
 
+def joined_chunks(payload: bytes) -> bytes:
+    """A chunked body in one piece; one that was stored without its chunk marks stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(payload, at):
+        end = size.end() + int(size[1], 16)
+        if payload[end:end + 2] not in (b"\r\n", b"\r", b"") and int(size[1], 16):
+            break
+        parts.append(payload[size.end():end])
+        at = end + 2
+        if end == size.end():  # the last chunk is empty; trailers may follow
+            return b"".join(parts)
+    return b"".join(parts) + payload[at:]
+
+
+def inflated(payload: bytes, windows: int) -> bytes:
+    """All members of a compressed body, as far as it was stored."""
+    parts = []
+    while payload:
+        member = zlib.decompressobj(windows)
+        parts.append(member.decompress(payload) + member.flush())
+        payload = member.unused_data if member.unused_data[:2] == b"\x1f\x8b" else b""
+    return b"".join(parts)
+
+
+def unpacked(payload: bytes, codings: str) -> bytes | None:
+    """A body without its codings, which are listed in the order they were applied; None if one
+    can't be read.  Bodies that were stored decoded, under their old headers, stay as they are."""
+    for coding in reversed([x.strip().lower() for x in codings.split(",")]):
+        try:
+            if coding == "chunked":
+                payload = joined_chunks(payload)
+            elif coding in ("gzip", "x-gzip"):
+                payload = inflated(payload, 31) if payload[:2] == b"\x1f\x8b" else payload
+            elif coding == "deflate":  # with the zlib header, or, from some servers, without
+                headed = payload[:1] and payload[0] & 15 == 8 and int.from_bytes(payload[:2]) % 31 == 0
+                payload = inflated(payload, 15 if headed else -15)
+            elif coding not in ("", "identity"):
+                return None
+        except zlib.error:
+            return None
+    return payload
+
+
 def derive(record: bytes | None) -> list[dict]:
     """The records derived from one response; none from other records or malformed ones."""
     head, _, block = (record or b"").partition(b"\r\n\r\n")
@@ -104,9 +149,9 @@ def derive(record: bytes | None) -> list[dict]:
     lines += [f"http-status-line: {status}"] * bool(status) + [f"http-{k.lower()}: {v}" for k, v in http.items()]
     found = [made("metadata", "application/warc-fields", "\r\n".join(lines) + "\r\n")]
     kind = sent.get("content-type", "text/html").split(";")[0].strip().lower()
-    packed = sent.get("content-encoding", "identity").lower() != "identity" or "chunked" in sent.get("transfer-encoding", "").lower()
-    if kind in ("text/html", "application/xhtml+xml", "text/plain") and not packed:
-        text = decoded(payload, sent.get("content-type", ""))
+    body = unpacked(payload, f"{sent.get('content-encoding', '')},{sent.get('transfer-encoding', '')}")
+    if kind in ("text/html", "application/xhtml+xml", "text/plain") and body is not None:
+        text = decoded(body, sent.get("content-type", ""))
         found.append(made("conversion", "text/plain; charset=utf-8", text if kind == "text/plain" else plain_text(text)))
     return found
 
@@ -115,7 +160,8 @@ def derivatives(responses: DataFrame, record_col: str = "record") -> DataFrame:
     """The metadata and conversion records of each WARC record in the binary ``record_col``.
 
     Null and malformed records, and records of other types, yield nothing.  An empty payload
-    yields an empty conversion; one that is compressed, chunked or not text yields metadata only.
+    yields an empty conversion; chunked ones and those packed by gzip or deflate are unpacked first.
+    One in another coding, a damaged one and one that is not text yield metadata only.
     Records that repeat yield their derivatives again, under the same ids.  Other columns are ignored.
     """
     kind = pa.schema([(n, pa.string()) for n in ("record_id", "warc_type", "refers_to", "target_uri", "warc_date")]
