@@ -1,4 +1,12 @@
-"""Texts and short notices of common licences: (licence, text), by SPDX identifier."""
+"""Texts and short notices of common licences: (licence, text), by SPDX identifier.
+
+The long texts are files in ``licence_files``, each named by its identifier.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -37,3 +45,27 @@ LICENCES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
                 "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
 ]
+
+TITLES = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+
+
+def customary_forms(licence: str, text: str) -> list[str]:
+    """``text`` as it is found in use: with or without its title, the numbers of its conditions, the
+    name of the university that wrote it, and the advice after its terms."""
+    forms = [text]
+    if licence in TITLES:
+        forms += [text.replace("name of the copyright holder", "name of the University").replace("COPYRIGHT HOLDERS AND", "REGENTS AND")
+                  .replace("COPYRIGHT HOLDER OR", "REGENTS OR")] * ("name of the copyright holder" in text)
+        forms += [re.sub(r"(?m)^\d\. ", "* ", form) for form in forms]
+        forms += [f"{TITLES[licence]}\n\n{form}" for form in forms]
+    terms, end, advice = text.partition("END OF TERMS AND CONDITIONS")
+    return forms + [terms, terms + end] * bool(advice.strip())
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every file, in its customary forms."""
+    found = []
+    for file in sorted(files("shoplens.llm").joinpath("licence_files").iterdir(), key=lambda x: x.name):
+        licence = file.name.removesuffix(".txt")
+        found += [(licence, form) for form in customary_forms(licence, file.read_text(encoding="utf-8"))]
+    return found

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.licence_texts import LICENCES
+from shoplens.llm.licence_texts import LICENCES, whole_texts
 
 # Spellings that count as the same, as whole words of lower case.
 SPELLINGS = {
@@ -46,7 +46,7 @@ def known_digests(known: DataFrame) -> DataFrame:
 
 def common_licences(spark: SparkSession) -> DataFrame:
     """(licence, text) of the licences and notices that come with this library."""
-    return spark.createDataFrame(LICENCES, "licence string, text string")
+    return spark.createDataFrame(LICENCES + whole_texts(), "licence string, text string")
 
 
 def licence_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
