@@ -14,7 +14,7 @@ from shoplens.llm.decontamination import contamination
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.pieces import encode
 from shoplens.llm.queries import learnt_labels, piece_model, table
-from shoplens.llm.repeated_passages import repeated_passages, without_lines
+from shoplens.llm.repeated_passages import repeated_text, without_lines
 from shoplens.llm.storage import stored
 from shoplens.llm.toxicity import fit_examples, toxicity
 
@@ -34,8 +34,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without the passages that an earlier document, or line, already has.
 
     A document of which nothing else remains goes too."""
-    gone = repeated_passages(docs).where("NOT kept").groupBy("doc_id").agg(F.collect_set("line").alias("repeated_lines"))
-    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(without_lines("text", "repeated_lines"))
+    gone = repeated_text(docs).where("NOT kept").groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("begin").isNull(), F.col("line"))).alias("repeated_lines"),
+        F.collect_set(F.when(F.col("begin").isNotNull(), F.struct("begin", "end"))).alias("repeated_runs"))
+    text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(
+        without_lines("text", "repeated_lines", "repeated_runs"))
     cut = docs.join(gone, "doc_id", "left").withColumn("text", text).where(
         "repeated_lines IS NULL OR text RLIKE '[^ \\\\t-\\\\r]'")
     return cut.withColumn("n_chars", F.when(F.col("repeated_lines").isNull(), F.col("n_chars"))

@@ -12,7 +12,7 @@ from shoplens.llm.licences import common_licences, licence_matches
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.pieces import encode
 from shoplens.llm.quality import fit_quality, quality
-from shoplens.llm.repeated_passages import repeated_passages
+from shoplens.llm.repeated_passages import repeated_text
 from shoplens.llm.top_products import top_products
 from shoplens.llm.toxicity import fit_examples, toxicity
 
@@ -83,7 +83,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every place where a passage of 20 words or more repeats, and which one stays."""
-    return repeated_passages(table(spark, folder, "documents"))
+    return repeated_text(table(spark, folder, "documents"))
 
 
 def known_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.near_duplicates import NODE_SIZE, likely_groups, paired_blocks, signatures
+from shoplens.llm.repeated_runs import repeated_runs
 from shoplens.llm.set_links import group_links
 from shoplens.llm.storage import stored
 
@@ -79,13 +80,43 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         ((F.col("doc") == F.col("first.doc")) & (F.col("line") == F.col("first.line"))).alias("kept"))
 
 
+def repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All that repeats: paragraphs that are alike, and in what they leave, equal runs of words.
+
+    Columns are those of ``repeated_runs``; ``begin`` and ``end`` are null where a whole line repeats.
+    """
+    lines = stored(repeated_passages(docs, id_col, text_col), "passages")
+    runs = repeated_runs(docs, lines.where("NOT kept"), id_col, text_col)
+    none = F.lit(None).cast("int")
+    return lines.withColumns({"begin": none, "end": none}).select(runs.columns).union(runs)
+
+
 @F.pandas_udf(StringType())
-def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
-    """Texts without the lines of the given numbers."""
-    def cut(value: str | None, numbers: object) -> str | None:
-        if value is None or numbers is None:
-            return value
-        gone = set(numbers)
-        return "\n".join(x for i, x in enumerate(value.split("\n")) if i not in gone)
+def without_lines(text: pd.Series, lines: pd.Series, *runs: pd.Series) -> pd.Series:
+    """Texts without the lines of the given numbers, and without ``runs`` (begin, end) of characters.
 
-    return pd.Series([cut(t, n) for t, n in zip(text, lines)], dtype=object)
+    Lines of which a run leaves nothing go too."""
+    def cut(value: str | None, numbers: object, spans: object) -> str | None:
+        if value is None or (numbers is None and spans is None):
+            return value
+        gone, left, at = set(() if numbers is None else numbers), [], 0
+        ordered = sorted((x["begin"], x["end"]) for x in (() if spans is None else spans))
+        next_span, reach = 0, 0
+        for i, line in enumerate(value.split("\n")):
+            kept, begin, stop = [], at, at + len(line)
+            touched = reach > at
+            begin = max(begin, min(reach, stop))
+            while next_span < len(ordered) and ordered[next_span][0] < stop:
+                first, last = ordered[next_span]
+                kept.append(value[begin:max(begin, first)])
+                reach, touched, next_span = max(reach, last), True, next_span + 1
+                begin = max(begin, min(reach, stop))
+            kept.append(value[begin:stop])
+            if i not in gone:
+                rest = " ".join(x.strip() for x in kept if x.strip()) if touched else line
+                left += [rest] if rest or not touched else []
+            at = stop + 1
+        return "\n".join(left)
+
+    spans = runs[0] if runs else [None] * len(text)
+    return pd.Series([cut(t, n, s) for t, n, s in zip(text, lines, spans)], dtype=object)

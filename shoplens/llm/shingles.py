@@ -92,15 +92,21 @@ def word_hashes(column: pa.Array, classes: np.ndarray = SPACED, fold: bool = Tru
     return np.concatenate(words), counts
 
 
+def successive(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every ``width`` successive words."""
+    factors = _powers(width + 1)
+    rolling = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for i in range(width):
+        rolling += words[i:i + len(rolling)] * factors[i]
+    return mix(rolling)
+
+
 def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each row."""
     words, counts = word_hashes(column)
     ends = np.cumsum(counts)
     factors = _powers(width + 1)
-    rolling = np.zeros(max(0, len(words) - width + 1), np.uint64)
-    for i in range(width):
-        rolling += words[i:i + len(rolling)] * factors[i]
-    rolling = mix(rolling)
+    rolling = successive(words, width)
     for count, end in zip(counts.tolist(), ends.tolist()):
         if count >= width:
             found = np.sort(rolling[end - count:end - width + 1])
