@@ -1,9 +1,10 @@
 """Conversations from messages that quote each other.
 
 Quoted lines start with one ``>`` for each level.  A passage is a paragraph at one level; its
-normalised form is hashed and joined with the first message that wrote it as text of its own.
-The longest passage of the outermost quotes that has an earlier writer names the message
-replied to.  Following replies upwards, with twice the distance in every pass, gives each
+normalised form is hashed and looked up among the messages that wrote it as text of their own.
+Many may have written it, so it is hashed together with the quotes below it too, one level more
+at a time: the writer that quoted the same is the one replied to, and of several the latest
+before the reply.  Following replies upwards, with twice the distance in every pass, gives each
 message its conversation and depth.
 """
 
@@ -14,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
@@ -51,10 +52,32 @@ def passages(lines: list[tuple[int, str]]) -> list[tuple[int, str]]:
     return [(level, " ".join(words)) for level, words in found]
 
 
+def named(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest()
+
+
+def in_context(found: list[tuple[int, str]]) -> list[dict]:
+    """Each passage, and all of a level as one, by itself and with one to all of the levels it quotes."""
+    levels: dict[int, list[str]] = {}
+    for level, words in found:
+        levels.setdefault(level, []).append(words)
+    whole = {level: named("\n".join(x)) for level, x in levels.items()}
+    keys = []
+    for level, own in levels.items():
+        for words in dict.fromkeys([*own, "\n".join(own)]):
+            key, depth = named(words), 0
+            keys.append({"level": level, "hash": key, "depth": depth, "size": len(words)})
+            while level + depth + 1 in whole:
+                depth += 1
+                key = hashlib.blake2b(key + whole[level + depth], digest_size=16).digest()
+                keys.append({"level": level, "hash": key, "depth": depth, "size": len(words)})
+    return keys
+
+
 def parsed(messages: DataFrame) -> DataFrame:
     """Messages (id, sent, text) with their own text and all passages, hashed."""
     ids, sent = (messages.schema[c].dataType.simpleString() for c in ("id", "sent"))
-    kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.binary()), ("size", pa.int32())]))
+    kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.binary()), ("depth", pa.int32()), ("size", pa.int32())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,22 +85,32 @@ def parsed(messages: DataFrame) -> DataFrame:
             for text in batch["text"].to_pylist():
                 lines = quote_levels(text or "")
                 own.append(None if text is None else "\n".join(x for level, x in lines if not level).strip())
-                found.append([{"level": level, "hash": hashlib.blake2b(x.encode("utf-8", "replace"), digest_size=16).digest(),
-                               "size": len(x)} for level, x in passages(lines)])
+                found.append(in_context(passages(lines)))
             yield pa.record_batch([batch["id"], batch["sent"], pa.array(own, pa.string()), pa.array(found, kind)],
                                   names=["id", "sent", "text", "passages"])
 
     return messages.select("id", "sent", "text").mapInArrow(
-        parse, f"id {ids}, sent {sent}, text string, passages array<struct<level:int,hash:binary,size:int>>")
+        parse, f"id {ids}, sent {sent}, text string, passages array<struct<level:int,hash:binary,depth:int,size:int>>")
 
 
 def reply_links(found: DataFrame) -> DataFrame:
     """(id, parent): the earlier message that each message replies to, where its quotes tell."""
     each = found.where("id IS NOT NULL").select("id", "sent", F.inline("passages"))
-    writers = each.where("level = 0").groupBy("hash").agg(F.min(F.struct("sent", "id")).alias("writer"))
-    quotes = each.where("level > 0").join(writers, "hash").where(F.col("writer") < F.struct("sent", "id"))
-    return quotes.where("writer.id <> id").groupBy("id").agg(
-        F.max(F.struct(-F.col("level"), "size", "writer")).alias("best")).select("id", F.col("best.writer.id").alias("parent"))
+    # In order of passage and time; a passage that very many messages share fills several parts.
+    at = F.struct("sent", "id")
+    rows = stored(each.repartitionByRange("hash", "sent", "id").withColumn("part", F.spark_partition_id())
+                  .withColumn("writer", F.when(F.col("level") == 0, at)), "passages")
+    before = Window.partitionBy("hash", "part").orderBy("sent", "id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # The writers at a row's own time and id are that message itself, so they are left out.
+    steps = rows.groupBy("hash", "part", "sent", "id").agg(F.max("writer").alias("writer"))
+    parts = rows.groupBy("hash", "part").agg(F.max("writer").alias("writer")).select(
+        "hash", "part", F.max("writer").over(earlier).alias("carried"))
+    latest = steps.select("hash", "part", "sent", "id", F.max("writer").over(before).alias("latest"))
+    quotes = rows.where("level > 0").drop("writer").join(latest.where("latest IS NOT NULL").drop("sent"), ["hash", "part", "id"], "left").join(
+        parts.where("carried IS NOT NULL"), ["hash", "part"], "left").withColumn("writer", F.coalesce("latest", "carried"))
+    return quotes.where("writer IS NOT NULL").groupBy("id").agg(
+        F.max(F.struct(-F.col("level"), "depth", "size", "writer")).alias("best")).select("id", F.col("best.writer.id").alias("parent"))
 
 
 def tops(links: DataFrame) -> DataFrame:
@@ -97,7 +130,8 @@ def conversations(messages: DataFrame, id_col: str = "message_id", sent_col: str
     ``conversation`` is the id of the message that starts it, ``depth`` the number of replies up to
     it, and ``text`` the message without quotes.  A message comes after the one it replies to.  A
     message whose quotes nobody wrote before it, an empty one and a null one start conversations of
-    their own.  The same passage by several writers belongs to the first.  Rows that repeat an id
+    their own.  Of several writers of a passage, the one
+    whose own quotes the reply repeats counts, or else the latest before it.  Rows that repeat an id
     count as one message in links and are each returned; rows without an id have no conversation.
     Other columns are ignored.
     """
