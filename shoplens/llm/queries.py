@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.decontamination import contamination
 from shoplens.llm.licences import common_licences, licence_matches
 from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.periodic_runs import periodic_runs
 from shoplens.llm.pieces import encode
 from shoplens.llm.quality import fit_quality, quality
 from shoplens.llm.repeated_passages import repeated_text
@@ -89,3 +90,15 @@ def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:
 def known_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, and lines of documents, that are the text or notice of a common licence."""
     return licence_matches(table(spark, folder, "documents"), common_licences(spark))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one with most periods, and digests of all
+    runs and of the text with each run cut to one period."""
+    top = F.reduce("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"), lambda best, run: F.when(
+        best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(run.start, F.lit(","), run.length, F.lit(","), run.period, F.lit("\n"))), "")
+    return periodic_runs(docs).withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
