@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import contamination
@@ -14,6 +14,7 @@ from shoplens.llm.periodic_runs import periodic_runs
 from shoplens.llm.pieces import encode
 from shoplens.llm.quality import fit_quality, quality
 from shoplens.llm.repeated_passages import repeated_text
+from shoplens.llm.source_mix import mix
 from shoplens.llm.top_products import top_products
 from shoplens.llm.toxicity import fit_examples, toxicity
 
@@ -102,3 +103,11 @@ def run_summary(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
         F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mix of all documents takes each, with sources weighing 5, 2, 1, 5, 2, 1 and so on by name."""
+    docs = table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))  # one row for each source
+    weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (place - 1) % 3 + 1)
+    return mix(docs, docs.select("source").distinct().withColumn("weight", weight))
