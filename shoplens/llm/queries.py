@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import contamination
+from shoplens.llm.hard_negatives import hard_negatives
 from shoplens.llm.licences import common_licences, licence_matches
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.periodic_runs import periodic_runs
@@ -36,11 +37,16 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def whole_steps(embeddings: DataFrame, steps: int) -> DataFrame:
+    """(id, label, vector): finite embeddings with components counted in whole steps of 1/``steps``."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return embeddings.where(F.coalesce(finite, F.lit(False))).select(
+        F.col("vec_id").alias("id"), "label", F.transform("embedding", lambda x: F.floor(steps * x.cast("double"))).alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings of highest inner product for every twentieth id, in steps of 1/64."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = table(spark, folder, "embeddings").where(F.coalesce(finite, F.lit(False))).select(
-        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    vectors = whole_steps(table(spark, folder, "embeddings"), 64)
     found = top_products(vectors.where("id % 20 = 0"), vectors, 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
@@ -93,6 +99,12 @@ def known_licences(spark: SparkSession, folder: str) -> DataFrame:
     return licence_matches(table(spark, folder, "documents"), common_licences(spark))
 
 
+def hard_embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth id, among all embeddings, in steps of 1/256."""
+    rows = whole_steps(embeddings, 256)
+    return hard_negatives(rows.where("id % 100 = 0"), rows)
+
+
 def run_summary(docs: DataFrame) -> DataFrame:
     """Per document: how many periodic runs it has, the one with most periods, and digests of all
     runs and of the text with each run cut to one period."""
