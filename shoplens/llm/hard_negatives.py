@@ -21,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import spread, stored
 from shoplens.llm.top_products import best, matrix
 
 ANCHOR_BLOCK = 32768
@@ -112,9 +112,10 @@ def best_in_windows(anchors: DataFrame, rows: DataFrame, width: int, same: bool,
         n_anchors, n_rows = anchors.count(), rows.count()
         left, right = max(1, -(-n_anchors // ANCHOR_BLOCK)), max(1, -(-n_rows // ROW_BLOCK))
 
-        def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-            return df.withColumn(own, F.pmod(F.xxhash64("id", F.lit(1)), F.lit(own_blocks))).withColumn(
+        def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
+            copies = df.withColumn(own, F.pmod(F.xxhash64("id", F.lit(1)), F.lit(own_blocks))).withColumn(
                 other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))))
+            return spread(copies, "r", "c").groupBy("r", "c")
 
         def compare(some: pa.Table, others: pa.Table) -> pa.Table:
             found = [(np.empty(0, np.int64),) * 4]
@@ -128,8 +129,7 @@ def best_in_windows(anchors: DataFrame, rows: DataFrame, width: int, same: bool,
                           for window, row, score in fill_windows(a, windows, b, same, k, depth)]
             return pa.table([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)], names=["anchor_id", "slot", "id", "score"])
 
-        found = (dealt(anchors, "r", left, "c", right).groupBy("r", "c")
-                 .cogroup(dealt(rows, "c", right, "r", left).groupBy("r", "c"))
+        found = (dealt(anchors, "r", left, "c", right).cogroup(dealt(rows, "c", right, "r", left))
                  .applyInArrow(compare, "anchor_id bigint, slot bigint, id bigint, score bigint"))
         rank = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import spread, stored
 
 GROUP = 4096  # documents settled in one go
 PARTS = 1 << 20  # parts of a word; whole numbers of them are passed on exactly
@@ -89,7 +89,7 @@ def round_copies(docs: DataFrame) -> DataFrame:
     settled = docs.where(f"NOT ({is_open})")
     rest = docs.where(is_open)
     while True:
-        done = stored(rest.groupBy("source", "node").applyInArrow(settle_group, docs.schema), "settled")
+        done = stored(spread(rest, "source", "node").groupBy("source", "node").applyInArrow(settle_group, docs.schema), "settled")
         settled = settled.union(done.where(f"NOT ({is_open})"))
         rest = done.where(is_open).withColumn("node", F.expr(f"node DIV {GROUP}")).withColumn(
             "nodes", F.expr(f"(nodes + {GROUP - 1}) DIV {GROUP}"))

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared checkpoint folder.
+"""Intermediate tables in the shared checkpoint folder, and how rows are dealt to tasks.
 
 A stored table cuts the lineage: what reads it does not repeat the work behind it, and a
 lost executor costs only the tasks it was running.
@@ -16,3 +16,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` over all shuffle partitions.  Adaptive execution would merge these while
+    they are small in bytes, however long Python works on each."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
