@@ -34,6 +34,13 @@ _LETTERS = np.zeros(256, np.uint8)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, which bounds the memory that their terms take."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Term hashes (signed 64-bit) of all rows, and the row of each."""
     whole, counts = word_hashes(column, _LETTERS)
@@ -60,15 +67,12 @@ def choose_terms(examples: DataFrame) -> np.ndarray:
     examples = examples.select("text", "label").dropDuplicates(["text"])
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                found, row = terms(part["text"])
-                order = np.lexsort((found, row))
-                found, row = found[order], row[order]
-                new = np.concatenate([[True], (found[1:] != found[:-1]) | (row[1:] != row[:-1])])[:len(found)]
-                yield pa.record_batch([pa.array(found[new]), part["label"].take(pa.array(row[new]))],
-                                      names=["term", "label"])
+        for part in slices(batches):
+            found, row = terms(part["text"])
+            order = np.lexsort((found, row))
+            found, row = found[order], row[order]
+            new = np.concatenate([[True], (found[1:] != found[:-1]) | (row[1:] != row[:-1])])[:len(found)]
+            yield pa.record_batch([pa.array(found[new]), part["label"].take(pa.array(row[new]))], names=["term", "label"])
 
     n, ones = examples.agg(F.count("*"), F.sum("label")).first()
     if not n or not 0 < ones < n:
@@ -87,7 +91,7 @@ def document_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.nd
     """Number of rows of ``docs`` (text), and of rows that hold each term."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             total[-1] += batch.num_rows
             total[:-1] += np.bincount(known_terms(batch["text"], vocabulary)[1], minlength=len(vocabulary))
         yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["place", "n"])
@@ -199,7 +203,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     idf = np.log((1 + n) / (1 + used)) + 1
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             row, place, uses = known_terms(batch["text"], vocabulary)
             weight = unit_weights(row, place, uses, idf, batch.num_rows)
             cuts = np.searchsorted(row, np.arange(1, batch.num_rows))
@@ -230,8 +234,9 @@ def toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, tuple[float, list]] = {}
-        for batch in batches:
-            row, place, uses = known_terms(batch["text"], index.vocabulary)
+        for batch in slices(batches):
+            ident, text = (batch["row"].field(c) for c in (id_col, text_col)) if carry else (batch["id"], batch["text"])
+            row, place, uses = known_terms(text, index.vocabulary)
             weight = unit_weights(row, place, uses, index.idf, batch.num_rows)
             cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
             scores, evidence = np.full(batch.num_rows, index.base_rate), [[]] * batch.num_rows
@@ -246,11 +251,11 @@ def toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_
                         {"id": e, "label": int(y), "cosine": c} for e, y, c in
                         zip(index.ids[best].tolist(), index.labels[best], cosine.tolist())])
                 scores[i], evidence[i] = known[key]
-            found = [batch["id"], pa.array(scores), pa.array(evidence, kind), *([batch["row"]] if carry else [])]
+            found = [ident, pa.array(scores), pa.array(evidence, kind), *([batch["row"]] if carry else [])]
             yield pa.record_batch(found, names=[id_col, "score", "evidence", *(["row"] if carry else [])])
 
     example = "bigint" if index.ids.dtype.kind in "iu" else "string"
     schema = f"`{id_col}` {ids}, score double, evidence array<struct<id: {example}, label: int, cosine: double>>"
-    row = [F.struct("*").alias("row")] if carry else []
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *row).mapInArrow(
+    sent = [F.struct("*").alias("row")] if carry else [F.col(id_col).alias("id"), F.col(text_col).alias("text")]
+    return docs.select(*sent).mapInArrow(
         score, schema + (f", row {docs.schema.simpleString()}" if carry else ""))
