@@ -18,7 +18,8 @@ from shoplens.streaming import gmv
     ("{'mid':'a','ts':5}", "bad_json"), ('{"mid":"a","ts":5}{"mid":"a","ts":5}', "bad_json"),
     ('{"mid":"a","ts":5},{"mid":"a","ts":5}', "bad_json"), ('[{"mid":"a","ts":5}]', "bad_json"), ("5", "bad_json"),
     ("", "bad_json"), ("null", "bad_json"), (None, "bad_json"), ('{"mid":"a","ts"', "bad_json"), ("{}", "missing_mid"),
-    ('{"mid":"a","ts":"5"}', "bad_ts"),
+    ('{"mid":"a","ts":"5"}', "bad_ts"), ('{"mid":"a","ts":5}]', "bad_json"), ('{"mid":"a","ts":5}] junk', "bad_json"),
+    ('{"mid":"a","ts":5}],[1', "bad_json"), ('{"mid":"a","ts":5},{"~end":"1"}]', "bad_json"), ('{"mid":"a","ts":NaN}', "bad_json"),
 ])
 def test_only_one_json_object_is_a_launch(spark, payload, reason):
     df = spark.createDataFrame([("t", 0, 1, payload)], "topic string, part_no int, msg_offset bigint, payload string")
