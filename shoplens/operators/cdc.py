@@ -7,7 +7,7 @@ Joins are left to the planner, which broadcasts the rules while they are few.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import is_digits, parse_plain_decimal
@@ -88,10 +88,21 @@ def latest_users(change_log: DataFrame) -> DataFrame:
     fields = ["login_name", "user_gender", "user_age", "user_level"]
     best = F.max_by(F.struct(*[F.col("image")[f].alias(f) for f in fields]), F.struct(*LOG_ORDER)).alias("_u")
     latest = img.groupBy(F.col("image")["user_id"].alias("user_id")).agg(best)
-    u = F.col("_u")
-    return latest.select(
-        "user_id", u["login_name"].alias("login_name"), u["user_gender"].alias("user_gender"),
-        _int_or_null(u["user_age"]).alias("user_age"), _int_or_null(u["user_level"]).alias("user_level"))
+    return latest.select("user_id", *typed_profile(F.col("_u")))
+
+
+def typed_line(image: Column) -> list[Column]:
+    """The typed columns of an order line's image, but for its id."""
+    return [image["order_id"].alias("order_id"), image["sku_id"].alias("sku_id"), image["sku_name"].alias("sku_name"),
+            image["sku_tm_id"].alias("sku_tm_id"), parse_plain_decimal(image["sku_price"]).alias("sku_price"),
+            F.when(is_digits(image["sku_num"]), image["sku_num"].try_cast("bigint")).alias("sku_num"),
+            image["create_time"].alias("create_time")]
+
+
+def typed_profile(image: Column) -> list[Column]:
+    """The typed columns of a buyer's image, but for the id."""
+    return [image["login_name"].alias("login_name"), image["user_gender"].alias("user_gender"),
+            _int_or_null(image["user_age"]).alias("user_age"), _int_or_null(image["user_level"]).alias("user_level")]
 
 
 def captured_order_lines(change_log: DataFrame) -> DataFrame:
@@ -102,10 +113,4 @@ def captured_order_lines(change_log: DataFrame) -> DataFrame:
     fields = ["order_id", "sku_id", "sku_name", "sku_tm_id", "sku_price", "sku_num", "create_time"]
     best = F.min_by(F.struct(*[F.col("image")[f].alias(f) for f in fields]), F.struct(*LOG_ORDER)).alias("_l")
     first = img.groupBy(F.col("image")["id"].alias("order_detail_id")).agg(best)
-    i = F.col("_l")
-    return first.select(
-        "order_detail_id", i["order_id"].alias("order_id"), i["sku_id"].alias("sku_id"),
-        i["sku_name"].alias("sku_name"), i["sku_tm_id"].alias("sku_tm_id"),
-        parse_plain_decimal(i["sku_price"]).alias("sku_price"),
-        F.when(is_digits(i["sku_num"]), i["sku_num"].try_cast("bigint")).alias("sku_num"),
-        i["create_time"].alias("create_time"))
+    return first.select("order_detail_id", *typed_line(F.col("_l")))

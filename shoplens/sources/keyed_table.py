@@ -135,8 +135,10 @@ class KeyedTable:
         """One row per key with every stored column.  ``where`` (a Column) is
         applied before resolution; on the partition column it prunes folders."""
         rows = self.versions()
-        if where is not None:
-            rows = rows.where(where)
+        return self.one_per_key(rows if where is None else rows.where(where))
+
+    def one_per_key(self, rows: DataFrame) -> DataFrame:
+        """The version of each key in ``rows`` that the table would keep."""
         values = [c for c in rows.columns if c not in self.key]
         pick = F.min_by if self.keep == "min" else F.max_by
         best = pick(F.struct(*values), F.struct(*self.order)).alias("_v")
