@@ -105,9 +105,14 @@ def classify_events(messages: DataFrame) -> DataFrame:
     return _with_calendar(out)
 
 
+def valid_events(messages: DataFrame) -> DataFrame:
+    """Typed events, one row per valid message given; works on a stream too."""
+    return only_valid(classify_events(messages), EVENT_COLUMNS)
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """Typed, device-keyed behaviour events, each message once."""
-    return only_valid(classify_events(distinct_messages(messages)), EVENT_COLUMNS)
+    return valid_events(distinct_messages(messages))
 
 
 def event_reject_counts(messages: DataFrame) -> DataFrame:

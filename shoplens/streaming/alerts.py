@@ -5,11 +5,11 @@ Late events must be able to create, change or remove an alert, however late, so
 the job does not close windows with a watermark.  Instead each micro-batch:
 
 1. appends its events (projected to the columns alerts need) to an event store
-   partitioned by day -- the job's state, on shared storage rather than in memory;
+   partitioned by hour -- the job's state, on shared storage rather than in memory;
 2. finds the (device, minute) documents its events can affect: an event at pane p
    lies in windows ending in the next 5 minutes;
 3. re-reads from the store only those devices' events around those minutes
-   (partition-pruned by day, semi-joined on (device, pane)), recomputes the
+   (only those hours' folders, semi-joined on (device, pane)), recomputes the
    windows and documents with the batch operators, and
 4. commits the new documents, plus a removal for every previously stored document
    of an affected minute that no longer alerts, as one batch of the alert table
@@ -21,12 +21,12 @@ to the history; a hot device is spread over its (device, pane) keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from shoplens.sources.schema import struct
 
-from shoplens.functions.calendar import utc_date_of_ms
+from shoplens.functions.calendar import MS_PER_HOUR, utc_date_of_ms
 from shoplens.operators import alerts, ingest
 from shoplens.sources import stores
 from shoplens.sources.keyed_table import KeyedTable
@@ -34,13 +34,18 @@ from shoplens.streaming import run
 
 EVENT_STORE_SCHEMA = struct(
     "topic STRING, part_no INT, msg_offset BIGINT, mid STRING, uid STRING, evid STRING, "
-    "itemid STRING, ts BIGINT, pane BIGINT, log_date DATE")
+    "itemid STRING, ts BIGINT, pane BIGINT, hour BIGINT")
 MINUTE_MS = 60_000
 
 
 def event_store(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, EVENT_STORE_SCHEMA, key=["topic", "part_no", "msg_offset"],
-                      order=["batch"], keep="min", partition="log_date")
+                      order=["batch"], keep="min", partition="hour")
+
+
+def hour_of_pane(pane: Column, slide_ms: int) -> Column:
+    """Hours from the epoch to a pane's beginning."""
+    return F.floor(pane * F.lit(slide_ms) / F.lit(MS_PER_HOUR))
 
 
 def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
@@ -54,7 +59,7 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
         if docs.committed(batch_id):
             return
         ev = ingest.events_from_log(batch, dedupe=False).withColumn(
-            "pane", F.floor(F.col("ts") / F.lit(slide)))
+            "pane", F.floor(F.col("ts") / F.lit(slide))).withColumn("hour", hour_of_pane(F.col("pane"), slide))
         ev = ev.select(*[f.name for f in EVENT_STORE_SCHEMA.fields]).persist()
         held = [ev]
         try:
@@ -70,13 +75,14 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
             # (k panes per minute) and so cover panes [M*k - n, M*k + k - 2].
             lo = F.col("minute") * per_minute - n
             needed = touched.select("mid", F.explode(F.sequence(lo, lo + per_minute - 1 + n - 1)).alias("pane")).distinct()
-            # Only the days that hold such panes are read, however far apart they lie.
-            days = [r[0] for r in needed.select(utc_date_of_ms(F.col("pane") * slide)).distinct().collect()]
-            if not days:
+            # Only the hours that hold such panes are read, however far apart they lie.
+            when = needed.select(hour_of_pane(F.col("pane"), slide), utc_date_of_ms(F.col("pane") * slide)).distinct().collect()
+            hours, days = ({r[i] for r in when} for i in (0, 1))
+            if not hours:
                 docs.write_batch(spark.createDataFrame([], stores.LIVE_ALERT_SCHEMA), batch_id)
                 return
-            history = (store.versions().where(F.col("log_date").isin(days))
-                       .join(needed, ["mid", "pane"], "left_semi").drop("pane", "batch").persist())
+            history = (store.versions().where(F.col("hour").isin(hours))
+                       .join(needed, ["mid", "pane"], "left_semi").drop("pane", "hour", "batch").persist())
             held.append(history)
             found = alerts.coupon_alerts(history, min_accounts, per_minute=True)
             found = found.withColumn("minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
