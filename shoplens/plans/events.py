@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import utc_date_of_ms
-from shoplens.operators import alerts, ingest
+from shoplens.operators import alerts, ingest, rings
 from shoplens.sources.tables import read_table
 
 
@@ -39,3 +39,7 @@ def alert_days(spark: SparkSession, folder: str) -> DataFrame:
 def alert_summary(spark: SparkSession, folder: str,
                   min_accounts: int = alerts.DEFAULT_MIN_ACCOUNTS) -> DataFrame:
     return alerts.alert_summary(alerts_per_minute(spark, folder, min_accounts))
+
+
+def abuse_rings(spark: SparkSession, folder: str, min_accounts: int = alerts.DEFAULT_MIN_ACCOUNTS) -> DataFrame:
+    return rings.abuse_rings(alerts_per_minute(spark, folder, min_accounts))
