@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import spread, stored
+from shoplens.llm.storage import spread
 from shoplens.llm.top_products import best, matrix
+from shoplens.sources.scratch import stored
 
 ANCHOR_BLOCK = 32768
 ROW_BLOCK = 16384

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import spread, stored
+from shoplens.llm.storage import spread
+from shoplens.sources.scratch import stored
 
 GROUP = 4096  # documents settled in one go
 PARTS = 1 << 20  # parts of a word; whole numbers of them are passed on exactly

@@ -1,22 +1,9 @@
-"""Intermediate tables in the shared checkpoint folder, and how rows are dealt to tasks.
-
-A stored table cuts the lineage: what reads it does not repeat the work behind it, and a
-lost executor costs only the tasks it was running.
-"""
+"""How rows are dealt to tasks that work on them in Python."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shoplens.session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint root and read it back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows by ``keys`` over all shuffle partitions.  Adaptive execution would merge these while
