@@ -20,7 +20,7 @@ device costs no more than a busy one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -88,11 +88,15 @@ def rolling_unique_devices(launches: DataFrame, size_ms: int = SIZE_MS,
                          F.col("total").cast("bigint").alias("cnt"))
 
 
+def with_report_line(windows: DataFrame, count_col: str = "cnt") -> DataFrame:
+    """``windows`` with the printable ``line`` of each: ``window [S,E] is triggered. cnt: N``."""
+    return windows.withColumn("line", F.format_string(
+        "window [%d,%d] is triggered. cnt: %d", F.col("window_start"), F.col("window_end"), F.col(count_col)))
+
+
 def window_report(windows: DataFrame, count_col: str = "cnt") -> DataFrame:
-    """One printable line per window: ``window [S,E] is triggered. cnt: N``."""
-    line = F.format_string("window [%d,%d] is triggered. cnt: %d",
-                           F.col("window_start"), F.col("window_end"), F.col(count_col))
-    return windows.select("window_start", line.alias("line"))
+    """One printable line per window."""
+    return with_report_line(windows, count_col).select("window_start", "line")
 
 
 def _union(col: str):
@@ -103,10 +107,23 @@ def approx_unique_devices(launches: DataFrame, size_ms: int = SIZE_MS, slide_ms:
                           lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct devices per window holding at least one launch, from
     mergeable HLL sketches: (window_start, window_end, cnt_est)."""
-    n = _n(size_ms, slide_ms)
     panes = (launches.select("mid", F.floor(F.col("ts") / F.lit(slide_ms)).alias("pane"))
-             .groupBy("pane").agg(F.hll_sketch_agg("mid", lg_k).alias("sk"))
-             .withColumn("blk", F.floor(F.col("pane") / F.lit(n))))
+             .groupBy("pane").agg(F.hll_sketch_agg("mid", lg_k).alias("sk")))
+    start_ms = F.col("s") * F.lit(slide_ms)
+    return window_sketches(panes, _n(size_ms, slide_ms)).select(
+        start_ms.cast("bigint").alias("window_start"), (start_ms + F.lit(size_ms)).cast("bigint").alias("window_end"),
+        F.hll_sketch_estimate("sk").cast("double").alias("cnt_est"))
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The union of two sketches, either of which may be null."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.hll_union(a, b, True))
+
+
+def window_sketches(panes: DataFrame, n: int) -> DataFrame:
+    """(s, sk): the union of the sketches of ``panes`` (pane, sk), one row for each pane, over every window
+    of panes s to s + n - 1 that holds one of them."""
+    panes = panes.withColumn("blk", F.floor(F.col("pane") / F.lit(n)))
     blk_order = Window.partitionBy("blk").orderBy("pane")
     grow = blk_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # From the block's end backwards: a frame that grows by one pane for each row.
@@ -130,13 +147,7 @@ def approx_unique_devices(launches: DataFrame, size_ms: int = SIZE_MS, slide_ms:
     prefix_rows = parts.where(F.col("pane") <= blk_start + F.lit(n - 2)).select(
         F.explode(F.sequence(F.col("pane"), last_end)).alias("e"), F.col("prefix").alias("b")
     ).select((F.col("e") - F.lit(n - 1)).alias("s"), "b")
-    both = suffix_rows.join(prefix_rows, "s", "full_outer")
-    merged = F.when(F.col("a").isNull(), F.col("b")).when(F.col("b").isNull(), F.col("a")).otherwise(
-        F.hll_union(F.col("a"), F.col("b"), True))
-    start_ms = F.col("s") * F.lit(slide_ms)
-    return both.select(start_ms.cast("bigint").alias("window_start"),
-                       (start_ms + F.lit(size_ms)).cast("bigint").alias("window_end"),
-                       F.hll_sketch_estimate(merged).cast("double").alias("cnt_est"))
+    return suffix_rows.join(prefix_rows, "s", "full_outer").select("s", merged(F.col("a"), F.col("b")).alias("sk"))
 
 
 def daily_sketches(launches: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DecimalType, IntegerType, LongType, StringType,
+    ArrayType, BinaryType, BooleanType, DateType, DecimalType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
 _TYPES = {
-    "STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(), "DATE": DateType(),
+    "STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(), "BINARY": BinaryType(), "DATE": DateType(),
     "TIMESTAMP": TimestampType(), "BOOLEAN": BooleanType(), "DECIMAL(18,2)": DecimalType(18, 2),
     "ARRAY<STRING>": ArrayType(StringType()),
 }

@@ -45,9 +45,9 @@ def progress_store(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, PROGRESS_SCHEMA, key=["k"], order=["batch"], keep="max")
 
 
-def not_too_late(launches: DataFrame, carried_max, lateness_ms: int) -> DataFrame:
-    """Launches whose day began no more than ``lateness_ms`` before the greatest
-    event time among launches that arrived strictly before them."""
+def with_earlier_max(launches: DataFrame, carried_max) -> DataFrame:
+    """``launches`` with ``earlier_max``: the greatest event time among those that arrived strictly
+    before, in these rows or, as ``carried_max``, in earlier batches; null for the first of all."""
     bucket = F.floor(F.unix_micros("arrival_ts") / F.lit(1_000_000))
     df = launches.withColumn("_bucket", bucket)
     per_bucket = df.groupBy("_bucket").agg(F.max("ts").alias("_bmax"))
@@ -55,11 +55,25 @@ def not_too_late(launches: DataFrame, carried_max, lateness_ms: int) -> DataFram
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_buckets"))
     within = F.max("ts").over(Window.partitionBy("_bucket").orderBy(*ARRIVAL_ORDER)
                               .rowsBetween(Window.unboundedPreceding, -1))
-    df = df.join(before, "_bucket").withColumn("_within", within)
     prior = F.greatest(F.lit(carried_max).cast("bigint"), F.col("_prior_buckets"), F.col("_within"))
+    return df.join(before, "_bucket").withColumn("_within", within).withColumn("earlier_max", prior).drop(
+        "_bucket", "_prior_buckets", "_within")
+
+
+def not_too_late(launches: DataFrame, carried_max, lateness_ms: int) -> DataFrame:
+    """Launches whose day began no more than ``lateness_ms`` before the greatest
+    event time among launches that arrived strictly before them."""
     day_start = F.floor(F.col("ts") / F.lit(MS_PER_DAY)) * F.lit(MS_PER_DAY)
-    keep = prior.isNull() | (day_start >= prior - F.lit(lateness_ms))
-    return df.where(keep).drop("_bucket", "_prior_buckets", "_within")
+    prior = F.col("earlier_max")
+    return with_earlier_max(launches, carried_max).where(
+        prior.isNull() | (day_start >= prior - F.lit(lateness_ms))).drop("earlier_max")
+
+
+def carried_max(progress: KeyedTable, batch_id: int) -> int | None:
+    """The greatest event time of all batches before ``batch_id``.  Each carries the greatest so
+    far, so the one before says it all."""
+    before = max((i for i in progress.batch_ids() if i < batch_id), default=-1)
+    return progress.versions().where(F.col("batch") == before).agg(F.max("max_ts")).first()[0]
 
 
 def batch_handler(spark: SparkSession, table_root: str, progress_root: str,
@@ -70,9 +84,7 @@ def batch_handler(spark: SparkSession, table_root: str, progress_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        # Each batch carries the greatest time so far, so the one before this says it all.
-        before = max((i for i in progress.batch_ids() if i < batch_id), default=-1)
-        earlier = progress.versions().where(F.col("batch") == before).agg(F.max("max_ts")).first()[0]
+        earlier = carried_max(progress, batch_id)
         msgs = topics.distinct_messages(batch.where(topics.topic_pattern_filter(pattern)))
         valid = ingest.classify_launches(msgs).where(F.col("reason").isNull()).persist()
         try:
