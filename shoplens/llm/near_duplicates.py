@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.set_links import forest, group_links, whole_groups
+from shoplens.llm.set_links import forest, group_links, possible, whole_groups
 from shoplens.llm.shingles import MinHash, set_digest, shingle_sets
 from shoplens.operators.components import connected_components
 from shoplens.sources.scratch import stored
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min(F.struct("id", "n_shingles", "tokens")).alias("first")).select("digest", "first.*"), "sets")
     groups = stored(likely_groups(nodes(sets), sets, percent), "groups")
-    links = group_links(groups, docs, percent, width)
+    links = group_links(groups, possible(docs, groups, "id"), percent, width)
     copies = signed.join(sets.select("digest", F.col("id").alias("first")), "digest").where("id <> first")
     component = connected_components(links.select("a", "b").union(copies.select("id", "first")))
     found = signed.select("id", "n_shingles").join(component, "id", "left")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 from shoplens.llm.near_duplicates import NODE_SIZE, likely_groups, paired_blocks, signatures
 from shoplens.llm.repeated_runs import repeated_runs
-from shoplens.llm.set_links import group_links
+from shoplens.llm.set_links import group_links, possible
 from shoplens.operators.components import connected_components
 from shoplens.sources.scratch import stored
 
@@ -70,7 +70,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .select(F.col("digest").alias("id"), "first.*", "uses"), "sets")
     groups = stored(likely_groups(collisions(sets, bands, rows), sets, percent), "groups")
     wanted = sets.join(groups.select("id").distinct(), "id", "left_semi").select("id", "doc", "line")
-    links = group_links(groups, lines.join(wanted, ["doc", "line"]).select("id", "text"), percent)
+    links = group_links(groups, possible(lines, wanted, "doc", "line").join(wanted, ["doc", "line"]).select("id", "text"), percent)
     passage = sets.join(connected_components(links), "id", "left").select(
         F.col("id").alias("digest"), F.coalesce("component", "id").alias("passage"), "doc", "line", "uses")
     first = passage.groupBy("passage").agg(F.min(F.struct("doc", "line")).alias("first"), F.sum("uses").alias("n")).where("n > 1")

@@ -8,15 +8,16 @@ per text and group however many pairs are alike, and the same components as all
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.shingles import shingle_sets
 
+FILTER_WORDS = 1 << 18  # 64-bit words of a filter over ids: 16 million bits
 COLUMNS_AT_ONCE = 4096  # shingles per block of the comparison matrix
 
 
@@ -80,6 +81,19 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[
         yield held.combine_chunks(), np.array([0, held.num_rows])
 
 
+def possible(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` whose ``keys`` may be among those of ``wanted``: all that are, and few others.
+
+    A Bloom filter of fixed size (FILTER_WORDS rows) goes to every task, so that the other rows need
+    not be shuffled for a join.  A filter that has become full lets more rows through, and loses none."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = wanted.select(word.alias("filter_word"), mask.alias("mask")).groupBy("filter_word").agg(F.bit_or("mask").alias("filter_bits"))
+    passed = rows.join(F.broadcast(bits), word == F.col("filter_word")).where(F.col("filter_bits").bitwiseAND(mask) != 0)
+    return passed.select(*[rows[c] for c in rows.columns])
+
+
 def group_links(groups: DataFrame, texts: DataFrame, percent: int, width: int = 5) -> DataFrame:
     """Links (a, b) between ids of one group whose shingle sets are alike.
 
@@ -95,14 +109,20 @@ def group_links(groups: DataFrame, texts: DataFrame, percent: int, width: int =
                 packed = [s.tobytes() for s in shingle_sets(part["text"], width)]
                 yield pa.record_batch([part["id"], part["groups"], pa.array(packed, pa.binary())], names=["id", "groups", "shingles"])
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id", ignore_index=True)
-        root = forest(exact_links([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent))
-        child = root != np.arange(len(rows))
-        return pd.DataFrame({"a": rows["id"][child].to_numpy(), "b": rows["id"].to_numpy()[root[child]]})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, "group"):
+            sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+            child, parent = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for begin, end in pairwise(cuts.tolist()):
+                root = forest(exact_links(sets[begin:end], percent))
+                own = np.flatnonzero(root != np.arange(end - begin))
+                child.append(begin + own)
+                parent.append(begin + root[own])
+            ids = table["id"].combine_chunks()
+            yield pa.record_batch([ids.take(np.concatenate(x)) for x in (child, parent)], names=["a", "b"])
 
     members = groups.groupBy("id").agg(F.collect_list("group").alias("groups"))
     sets = texts.select("id", "text").join(members, "id").select("id", "groups", "text").mapInArrow(
         to_sets, f"id {id_type}, groups array<bigint>, shingles binary")
-    return (sets.select(F.explode("groups").alias("group"), "id", "shingles").groupBy("group")
-            .applyInPandas(compare, f"a {id_type}, b {id_type}"))
+    dealt = sets.select(F.explode("groups").alias("group"), "id", "shingles").repartition("group")
+    return dealt.sortWithinPartitions("group", "id").mapInArrow(compare, f"a {id_type}, b {id_type}")
