@@ -20,7 +20,7 @@ from shoplens.llm.shingles import SPACED, mix, successive, word_hashes
 from shoplens.sources.scratch import stored
 
 RUN = 20  # words of the shortest run
-GRAM = 10  # words of the grams that mark texts
+GRAM = 8  # words of the grams that mark texts
 ROWS_AT_ONCE = 500
 
 
