@@ -45,9 +45,9 @@ def dashboard(spark: SparkSession, launches_root: str, orders_root: str, alerts_
     Figures are 0 where nothing happened, but a day without orders has no ``order_amount``."""
     day = dt.date.fromisoformat(str(day))
     days = [day - dt.timedelta(days=1), day]
-    first = stores.first_launch_store(spark, launches_root).read(F.col("log_date").isin(days))
+    first = stores.first_launch_store(spark, launches_root).read(only=days)
     orders = orders_of_days(spark, orders_root, days)
-    alerts = stores.live_alert_store(spark, alerts_root).read(F.col("alert_date").isin(days)).where("NOT removed")
+    alerts = stores.live_alert_store(spark, alerts_root).read(only=days).where("NOT removed")
 
     def figures(df: DataFrame, metric: str, day_col: str, value: str, hour_col: str | None = None) -> DataFrame:
         return df.select(F.lit(metric).alias("metric"), F.col(hour_col).alias("hour") if hour_col else F.lit("all").alias("hour"),

@@ -14,10 +14,9 @@ DEFAULT_CLOSE_DATE = dt.date(2024, 5, 10)
 
 
 def day_scan(spark: SparkSession, table_root: str, day=DEFAULT_SCAN_DATE) -> DataFrame:
-    """One day of the stored first-launch table.  The day filter is applied to the
-    partition column before key resolution, so only that day's folders are read."""
+    """One day of the stored first-launch table; only that day's folder is listed and read."""
     table = stores.first_launch_store(spark, table_root)
-    return table.read(F.col("log_date") == F.lit(day).cast("date"))
+    return table.read(only=[day])
 
 
 def compact_closed_days(spark: SparkSession, table_root: str, new_root: str,

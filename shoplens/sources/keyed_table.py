@@ -1,16 +1,18 @@
 """A keyed, partitioned Parquet table written in atomic, idempotent batches.
 
-Layout: ``<root>/batch=<id>/<partition>=<value>/part-*.parquet``.
+Layout: ``<root>/<partition>=<value>/batch=<id>/part-*.parquet``, or without the first
+folder if the table has no partition column.
 
-* A batch is written into a private staging folder under ``<root>/_staging`` and
-  becomes visible with one directory rename, so readers see all of it or none of
-  it.  Writing a batch id that is already committed does nothing: a replayed
-  micro-batch (same id, same data) leaves the table unchanged.
+* A batch is written into a private staging folder under ``<root>/_staging``, its folders
+  are renamed into place, and a marker in ``<root>/_committed`` makes it visible, so readers
+  see all of it or none of it.  Writing a batch id that is already committed does nothing:
+  a replayed micro-batch (same id, same data) leaves the table unchanged.
 * Keys are resolved on read.  Each table names the ordering that picks the
   surviving version of a key (earliest launch, smallest log position, latest
   alert, latest write), so the result does not depend on batch order and a
   re-delivered row is harmless.  Resolution is a partial aggregate per key.
-* Filters on the partition column prune whole folders before anything is read.
+* A report on some partitions names them, and only their folders are listed and read,
+  however many batches the table has.
 * Compaction writes the resolved rows of closed partitions, plus the open ones
   unchanged, into a new table folder; the old folder is left as it is for the
   caller to retire once readers have moved.
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
 
 
 class Folders:
@@ -81,15 +84,14 @@ class KeyedTable:
 
     # --- writing ---------------------------------------------------------------
 
-    def _batch_dir(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"{BATCH_COLUMN}={int(batch_id)}")
+    def _marker(self, batch_id: int) -> str:
+        return os.path.join(self.root, "_committed", str(int(batch_id)))
 
     def committed(self, batch_id: int) -> bool:
-        return self._fs.exists(self._batch_dir(batch_id))
+        return self._fs.exists(self._marker(batch_id))
 
     def batch_ids(self) -> list[int]:
-        prefix = f"{BATCH_COLUMN}="
-        return sorted(int(n[len(prefix):]) for n in self._fs.children(self.root) if n.startswith(prefix))
+        return sorted(int(name) for name in self._fs.children(os.path.join(self.root, "_committed")))
 
     def next_batch_id(self) -> int:
         ids = self.batch_ids()
@@ -97,20 +99,25 @@ class KeyedTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Commit ``rows`` as batch ``batch_id``; False when it was already committed."""
-        target = self._batch_dir(batch_id)
-        if self._fs.exists(target):
+        if self.committed(batch_id):
             return False
         staging = os.path.join(self.root, "_staging", f"{int(batch_id)}-{uuid.uuid4().hex}")
         writer = rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
         if self.partition:
             writer = writer.partitionBy(self.partition)
         writer.parquet(staging)
-        try:
-            if not self._fs.rename(staging, target) and not self._fs.exists(target):
-                raise OSError(f"could not commit batch {batch_id} of {self.root}")
-        finally:
-            if self._fs.exists(staging):
-                self._fs.delete_own(staging)
+        own = f"{BATCH_COLUMN}={int(batch_id)}"
+        parts = [n for n in self._fs.children(staging) if n.startswith(f"{self.partition}=")] if self.partition else [""]
+        for part in parts:
+            target = os.path.join(self.root, part, own)
+            # A folder that is there already comes from a try that stopped half-way, with the same rows.
+            if not self._fs.exists(target):
+                self._fs.mkdirs(os.path.join(self.root, part))
+                if not self._fs.rename(os.path.join(staging, part), target) and not self._fs.exists(target):
+                    raise OSError(f"could not commit batch {batch_id} of {self.root}")
+        self._fs.mkdirs(self._marker(batch_id))
+        if self._fs.exists(staging):
+            self._fs.delete_own(staging)
         return True
 
     def append(self, rows: DataFrame) -> int:
@@ -124,17 +131,21 @@ class KeyedTable:
     def _read_schema(self) -> StructType:
         return StructType(list(self.schema.fields) + [StructField(BATCH_COLUMN, LongType())])
 
-    def versions(self) -> DataFrame:
-        """Every stored row with its batch id, before key resolution."""
-        if not self.batch_ids():
+    def versions(self, only: list | None = None) -> DataFrame:
+        """Every stored row with its batch id, before key resolution.  With ``only``, a list of partition
+        values, no other folders are listed or read; None stands for the null partition."""
+        ids = self.batch_ids()
+        paths = [self.root] if only is None else [path for path in (
+            os.path.join(self.root, f"{self.partition}={NULL_FOLDER if v is None else v}") for v in only) if self._fs.exists(path)]
+        if not ids or not paths:
             return self.spark.createDataFrame([], self._read_schema())
-        return (self.spark.read.schema(self._read_schema()).option("basePath", self.root)
-                .parquet(self.root))
+        rows = self.spark.read.schema(self._read_schema()).option("basePath", self.root).parquet(*paths)
+        return rows.where(F.col(BATCH_COLUMN) <= ids[-1])
 
-    def resolved(self, where=None) -> DataFrame:
-        """One row per key with every stored column.  ``where`` (a Column) is
-        applied before resolution; on the partition column it prunes folders."""
-        rows = self.versions()
+    def resolved(self, where=None, only: list | None = None) -> DataFrame:
+        """One row per key with every stored column.  ``where`` (a Column) is applied, and ``only`` chooses
+        partitions, before resolution."""
+        rows = self.versions(only)
         return self.one_per_key(rows if where is None else rows.where(where))
 
     def one_per_key(self, rows: DataFrame) -> DataFrame:
@@ -144,9 +155,9 @@ class KeyedTable:
         best = pick(F.struct(*values), F.struct(*self.order)).alias("_v")
         return rows.groupBy(*self.key).agg(best).select(*self.key, "_v.*")
 
-    def read(self, where=None) -> DataFrame:
+    def read(self, where=None, only: list | None = None) -> DataFrame:
         """The resolved table projected to its public ``columns``."""
-        return self.resolved(where).select(*(self.columns or [f.name for f in self.schema.fields]))
+        return self.resolved(where, only).select(*(self.columns or [f.name for f in self.schema.fields]))
 
     # --- compaction ------------------------------------------------------------
 
@@ -165,14 +176,14 @@ class KeyedTable:
         closed_rows = self.resolved(closed).select(*names).withColumn(BATCH_COLUMN, F.lit(compacted_id).cast("bigint"))
         open_rows = self.versions().where(~closed).select(*names, BATCH_COLUMN)
         staging = os.path.join(new_root, "_staging", uuid.uuid4().hex)
-        parts = [BATCH_COLUMN] + ([self.partition] if self.partition else [])
+        parts = ([self.partition] if self.partition else []) + [BATCH_COLUMN]
         closed_rows.unionByName(open_rows).write.partitionBy(*parts).parquet(staging)
         fs = Folders(self.spark, new_root)
         for name in fs.children(staging):
-            if name.startswith(f"{BATCH_COLUMN}="):
+            if name.startswith(f"{parts[0]}="):
                 fs.rename(os.path.join(staging, name), os.path.join(new_root, name))
         fs.delete_own(staging)
         for batch_id in ids:
-            fs.mkdirs(os.path.join(new_root, f"{BATCH_COLUMN}={batch_id}"))
+            fs.mkdirs(os.path.join(new_root, "_committed", str(batch_id)))
         return KeyedTable(self.spark, new_root, self.schema, self.key, self.order, self.keep,
                           self.partition, self.columns)

@@ -81,7 +81,7 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
             if not hours:
                 docs.write_batch(spark.createDataFrame([], stores.LIVE_ALERT_SCHEMA), batch_id)
                 return
-            history = (store.versions().where(F.col("hour").isin(hours))
+            history = (store.versions(only=list(hours))
                        .join(needed, ["mid", "pane"], "left_semi").drop("pane", "hour", "batch").persist())
             held.append(history)
             found = alerts.coupon_alerts(history, min_accounts, per_minute=True)
@@ -93,7 +93,7 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
             touched_ids = touched.select(
                 alerts.doc_id(F.col("mid"), F.col("minute") * F.lit(MINUTE_MS)).alias("doc_id"),
                 utc_date_of_ms(F.col("minute") * F.lit(MINUTE_MS)).alias("alert_date"))
-            stored = docs.read(F.col("alert_date").isin(days))
+            stored = docs.read(only=list(days))
             stale = (stored.where(~F.col("removed")).select("doc_id", "alert_date", "mid")
                      .join(touched_ids, ["doc_id", "alert_date"], "left_semi")
                      .join(fresh.select("doc_id"), "doc_id", "left_anti"))

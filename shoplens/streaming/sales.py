@@ -93,6 +93,5 @@ def sale_detail(spark: SparkSession, lines_root: str, profiles_root: str, day=No
 
     With ``day``, only that day's lines and those that were stored while they waited are read.  If
     repeated inserts of an order name several days, its lines then show on each of them."""
-    known = None if day is None else F.col("dt").isNull() | (F.col("dt") == F.lit(day).cast("date"))
-    lines = stores.sale_line_store(spark, lines_root).read(known).where("dt IS NOT NULL")
+    lines = stores.sale_line_store(spark, lines_root).read(only=None if day is None else [None, day]).where("dt IS NOT NULL")
     return lines.join(stores.profile_store(spark, profiles_root).read(), "user_id", "left").select(*sales.SALE_COLUMNS)
