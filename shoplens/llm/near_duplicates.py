@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.set_links import forest, group_links, possible, whole_groups
-from shoplens.llm.shingles import MinHash, set_digest, shingle_sets
+from shoplens.llm.shingles import MinHash, set_digest, shingle_sets, slices
 from shoplens.operators.components import connected_components
 from shoplens.sources.scratch import stored
 
@@ -40,7 +40,7 @@ def signatures(docs: DataFrame, trees: int = TREES, depth: int = DEPTH, width: i
     hashes = MinHash(trees * depth)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets(batch["text"], width))
             yield pa.record_batch([
                 batch["id"], pa.array([len(s) for s in sets], pa.int64()),

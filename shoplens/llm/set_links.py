@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.shingles import shingle_sets
+from shoplens.llm.shingles import shingle_sets, slices
 
 FILTER_WORDS = 1 << 18  # 64-bit words of a filter over ids: 16 million bits
 COLUMNS_AT_ONCE = 4096  # shingles per block of the comparison matrix
@@ -81,6 +81,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[
         yield held.combine_chunks(), np.array([0, held.num_rows])
 
 
+def packed_sets(column: pa.BinaryArray) -> list[np.ndarray]:
+    """The shingle sets packed in each row, without a copy."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    return [data[a:b].view(np.uint64) for a, b in pairwise(offsets.tolist())]
+
+
 def possible(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """``rows`` whose ``keys`` may be among those of ``wanted``: all that are, and few others.
 
@@ -103,15 +110,13 @@ def group_links(groups: DataFrame, texts: DataFrame, percent: int, width: int =
     id_type = groups.schema["id"].dataType.simpleString()
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                packed = [s.tobytes() for s in shingle_sets(part["text"], width)]
-                yield pa.record_batch([part["id"], part["groups"], pa.array(packed, pa.binary())], names=["id", "groups", "shingles"])
+        for part in slices(batches):
+            packed = [s.tobytes() for s in shingle_sets(part["text"], width)]
+            yield pa.record_batch([part["id"], part["groups"], pa.array(packed, pa.binary())], names=["id", "groups", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "group"):
-            sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+            sets = packed_sets(table["shingles"].combine_chunks())
             child, parent = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for begin, end in pairwise(cuts.tolist()):
                 root = forest(exact_links(sets[begin:end], percent))

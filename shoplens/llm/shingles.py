@@ -56,6 +56,13 @@ def _hash_block(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, fold
     return words, np.diff(np.searchsorted(first, offsets))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, which bounds the memory that work on their words takes."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def word_hashes(column: pa.Array, classes: np.ndarray = SPACED, fold: bool = True,
                 prefix: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and the number of words in each row.

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.shingles import word_hashes
+from shoplens.llm.shingles import slices, word_hashes
 from shoplens.sources.scratch import stored
 
 EXAMPLES = 10_000  # most labelled rows that the index holds
@@ -34,13 +34,6 @@ _LETTERS = np.zeros(256, np.uint8)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of a few rows, which bounds the memory that their terms take."""
-    for batch in batches:
-        for i in range(0, batch.num_rows, rows):
-            yield batch.slice(i, rows)
-
-
 def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Term hashes (signed 64-bit) of all rows, and the row of each."""
     whole, counts = word_hashes(column, _LETTERS)
