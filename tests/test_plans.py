@@ -45,6 +45,16 @@ def test_day_scan_prunes_partitions(spark, sf0001):
     table.write_batch(activity.first_launch(valid, keep_coordinates=True), 0)
     day = dt.date(2024, 5, 8)
     scan = tables.day_scan(spark, root, day)
-    plan = _plan(scan)
-    assert "PartitionFilters: [isnotnull(log_date" in plan and "(log_date" in plan
+    assert scan.inputFiles() and all(f"/log_date={day}/" in path for path in scan.inputFiles())
     assert scan.count() == activity.first_launch(valid).where(f"log_date = '{day}'").count() > 0
+
+
+def test_half_written_batch_is_not_read(spark, tmp_path):
+    """A batch whose folders are in place but which was not committed, and its second try."""
+    table = stores.document_store(spark, str(tmp_path))
+    docs = spark.createDataFrame([("a", "1")], "doc_id string, body string")
+    table.write_batch(docs, 0)
+    docs.selectExpr("'b' AS doc_id", "body").write.parquet(str(tmp_path / "batch=1"))
+    assert [r.doc_id for r in table.read().collect()] == ["a"]
+    assert table.write_batch(docs.selectExpr("'b' AS doc_id", "body"), 1)
+    assert sorted(r.doc_id for r in table.read().collect()) == ["a", "b"]
