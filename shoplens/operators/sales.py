@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age",
                 "user_level", "sku_price", "sku_name", "sku_tm_id", "sku_num", "dt"]
@@ -22,6 +23,24 @@ def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame) -> DataFr
     return lines.join(o, "order_id").join(u, "user_id", "left").select(*SALE_COLUMNS)
 
 
+def as_ordered(lines: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Sale lines with the buyer's profile as it was when the order was made.
+
+    Of the versions that were valid by then, the one of greatest number counts.  ``history`` becomes
+    intervals of time in which one version holds, so an order meets one row of it at most, and a
+    busy buyer's orders can be spread over tasks."""
+    by_time = Window.partitionBy("user_id").orderBy("valid_from", "version")
+    profile = F.max(F.struct("version", "user_gender", "user_age", "user_level")).over(by_time)
+    held = history.select(F.col("user_id").alias("buyer"), profile.alias("profile"), F.col("valid_from").alias("since"),
+                          F.lead("valid_from").over(by_time).alias("until"))
+    made = F.to_timestamp(F.concat("create_time", F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+    o = orders.select(F.col("id").alias("order_id"), "user_id", F.col("create_date").alias("dt"), made.alias("made"))
+    then = (F.col("user_id") == F.col("buyer")) & (F.col("made") >= F.col("since")) & (
+        F.col("until").isNull() | (F.col("made") < F.col("until")))
+    known = o.join(held, then, "left").select("order_id", "user_id", "dt", "profile.*")
+    return lines.join(known, "order_id").select(*SALE_COLUMNS)
+
+
 def keyword_terms(keyword: str | None) -> list[str]:
     """Keyword split on white space, empty parts dropped (matching lower-cases)."""
     import re

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import cdc, customers, ingest
+from shoplens.operators import cdc, customers, ingest, sales
 from shoplens.plans import events, launches, orders
 from shoplens.plans.reference_sql import ORDER_IMAGES, VALID_LAUNCHES
 from shoplens.sources.tables import read_table
@@ -29,6 +29,12 @@ def buyer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.buyer_history(ingest.row_images(log, "user_info", ["INSERT", "UPDATE"]))
 
 
+def sale_detail_as_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    lines = cdc.captured_order_lines(read_table(spark, folder, "change_log"))
+    made = orders.order_table(spark, folder, ["user_id", "create_date", "create_time"])
+    return sales.as_ordered(lines, made, buyer_history(spark, folder))
+
+
 def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     lines = cdc.captured_order_lines(read_table(spark, folder, "change_log")).select("order_id", "sku_id")
     ordered = orders.order_table(spark, folder, ["user_id", "create_time"]).select(

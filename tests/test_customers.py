@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -41,3 +42,22 @@ def test_outcomes_add_up_to_the_gross_revenue(spark, sf001):
     found = plans.order_outcomes(spark, sf001)
     assert found.where("gross <> paid + cancelled + deleted + open").isEmpty()
     assert spark_rows(found, ["create_date", "gross"]) == spark_rows(orders.gmv_total(spark, sf001), ["create_date", "gmv"])
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_profile_as_ordered_matches_row_by_row_lookup(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    versions: dict = {}
+    for r in plans.buyer_history(spark, folder).collect():
+        versions.setdefault(r.user_id, []).append(r)
+    made = {r.id: r.create_time for r in orders.order_table(spark, folder, ["create_time"]).collect()}
+    attributes = ("user_gender", "user_age", "user_level")
+    want = []
+    for line in orders.sale_detail(spark, folder).collect():
+        then = dt.datetime.fromisoformat(made[line.order_id])
+        held = [v for v in versions.get(line.user_id, []) if v.valid_from <= then]
+        profile = max(held, key=lambda v: v.version) if held else None
+        want.append(tuple(getattr(profile, c, None) if c in attributes else line[c] for c in line.__fields__))
+    found = plans.sale_detail_as_ordered(spark, folder)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
+    assert any(row[found.columns.index("user_level")] is not None for row in want)
