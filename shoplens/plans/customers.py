@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import cdc, customers, ingest, sales
+from shoplens.operators import audience, cdc, customers, ingest, revenue, sales
 from shoplens.plans import events, launches, orders
 from shoplens.plans.reference_sql import ORDER_IMAGES, VALID_LAUNCHES
+from shoplens.sources.scratch import stored
 from shoplens.sources.tables import read_table
 
 
@@ -138,3 +139,13 @@ SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, login_name, use
        exec_ts AS valid_from, lead(exec_ts) OVER w AS valid_to
 FROM opened WINDOW w AS (PARTITION BY user_id ORDER BY binlog_file, binlog_pos, i)
 """
+
+
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    launched = ingest.valid_launches(read_table(spark, folder, "launch_msgs"))
+    return audience.overlaps(stored(audience.segment_summaries(launched), "segments"))
+
+
+def order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    made = orders.order_table(spark, folder, ["create_date", "province_id", "total_amount"])
+    return revenue.amount_quantiles(stored(revenue.amount_summaries(made), "amounts"))
