@@ -12,7 +12,7 @@ from shoplens.llm.hard_negatives import hard_negatives
 from shoplens.llm.licences import common_licences, licence_matches
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.periodic_runs import periodic_runs
-from shoplens.llm.pieces import encode
+from shoplens.llm.pieces import decode, encode
 from shoplens.llm.quality import fit_quality, quality
 from shoplens.llm.repeated_passages import repeated_text
 from shoplens.llm.source_mix import mix
@@ -85,8 +85,11 @@ def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every document; long ones have several rows."""
-    return encode(table(spark, folder, "documents"), piece_model()).withColumn("n_tokens", F.size("ids"))
+    """Token ids of every document, and whether they decode to its text; long ones have several rows."""
+    model = piece_model()
+    tokens = encode(table(spark, folder, "documents"), model, with_source=True)
+    return decode(tokens, model, keep=("ids", "source")).select(
+        "doc_id", "part", "ids", F.size("ids").alias("n_tokens"), F.col("text").eqNullSafe(F.col("source")).alias("unchanged"))
 
 
 def passages_across_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,16 @@ def test_chunks_encode_as_the_whole_text_and_decode_to_it(spark, chunk):
     assert again == {i: None if t is None else t.replace("▁", " ") for i, t in rows}
 
 
+def test_each_part_decodes_to_its_own_stretch_of_the_text(spark):
+    rows = [(i, t) for i, t in enumerate(texts()) if "▁" not in (t or "")] * 2
+    model = piece_model()
+    tokens = encode(spark.createDataFrame(rows, "doc_id bigint, text string"), model, chunk_chars=200, with_source=True)
+    found = decode(tokens, model, keep=("source",)).collect()
+    assert all(r.text == r.source for r in found)
+    assert sum(len(r.source or "") for r in found) == sum(len(t or "") for _, t in rows)
+    assert sum(r.part == 0 for r in found) == len(rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert encode(docs, piece_model()).collect() == []
