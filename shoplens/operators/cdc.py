@@ -7,6 +7,8 @@ Joins are left to the planner, which broadcasts the rules while they are few.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,3 +116,22 @@ def captured_order_lines(change_log: DataFrame) -> DataFrame:
     best = F.min_by(F.struct(*[F.col("image")[f].alias(f) for f in fields]), F.struct(*LOG_ORDER)).alias("_l")
     first = img.groupBy(F.col("image")["id"].alias("order_detail_id")).agg(best)
     return first.select("order_detail_id", *typed_line(F.col("_l")))
+
+
+def database_snapshot(change_log: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Every row of the shop database as its last change left it, by default now, else at ``as_of``.
+
+    A row is known by its id (a buyer by ``user_id``); images without one are ignored.  A later
+    image replaces the whole row, a deleted row is gone until it is inserted again, and
+    re-delivered entries change nothing."""
+    entries = change_log.where(
+        (F.col("entry_type") == "ROWDATA") & (F.col("database_name") == "shop") & F.col("table_name").isNotNull()
+        & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+    if as_of is not None:
+        entries = entries.where(F.col("exec_ts") <= F.lit(as_of))
+    image = F.col("image")
+    images = entries.select("*", F.posexplode("after_rows").alias("row_index", "image")).withColumn(
+        "row_id", F.when(F.col("table_name") == "user_info", image["user_id"]).otherwise(image["id"])).where("row_id <> ''")
+    last = F.max_by(F.struct("event_type", "image", "exec_ts"), F.struct(*LOG_ORDER)).alias("last")
+    return images.groupBy("table_name", "row_id").agg(last).where("last.event_type <> 'DELETE'").select(
+        "table_name", "row_id", "last.image", F.col("last.exec_ts").alias("changed_at"))
