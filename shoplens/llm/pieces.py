@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 import pyarrow as pa
@@ -109,6 +110,13 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     return short.union(encode_long(rows.where(is_long), model, chunk_chars).select(short.columns)).withColumnRenamed("id", id_col)
 
 
+def as_lists(ids: pa.ListArray) -> list[list[int] | None]:
+    """Python lists of ``ids``; converts all their numbers at once."""
+    ends = ids.offsets.to_numpy()
+    flat = ids.values[int(ends[0]):int(ends[-1])].to_numpy(zero_copy_only=False).tolist()
+    return [flat[a:b] if known else None for known, (a, b) in zip(ids.is_valid().to_pylist(), pairwise((ends - ends[0]).tolist()))]
+
+
 def decode(tokens: DataFrame, model: bytes, id_col: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """(id_col, part, text) of (id_col, part, ids): the text that the ids stand for.
 
@@ -122,7 +130,7 @@ def decode(tokens: DataFrame, model: bytes, id_col: str = "doc_id", keep: tuple[
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(i, ROWS_AT_ONCE)
-                ids, later = rows["ids"].to_pylist(), rows["part"].to_pylist()
+                ids, later = as_lists(rows["ids"]), rows["part"].to_pylist()
                 texts = pieces.decode([lead + (x or []) if p else x or [] for x, p in zip(ids, later)], num_threads=1)
                 yield pa.record_batch([rows["id"], rows["part"], pa.array([
                     None if x is None else t[1:] if p else t for x, t, p in zip(ids, texts, later)], pa.string()),
