@@ -168,22 +168,28 @@ def coupon_alerts(events: DataFrame, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
     """Alerting device windows with their evidence; ``ts`` is the window end in
     epoch ms, so replaying the same events gives the same alerts.  ``per_minute``
     gathers only the last window of each device and minute."""
-    n = _panes_per_window(window_ms, slide_ms)
     keys = alert_windows(events, min_accounts, window_ms, slide_ms)
     if per_minute:
         keys = last_in_minute(keys, window_ms, slide_ms)
-    wanted = keys.select("mid", "start", F.explode(
+    return alert_evidence(events, keys, window_ms, slide_ms)
+
+
+def alert_evidence(events: DataFrame, windows: DataFrame, window_ms: int = WINDOW_MS,
+                   slide_ms: int = SLIDE_MS) -> DataFrame:
+    """The (mid, start) ``windows`` with their accounts, items and actions."""
+    n = _panes_per_window(window_ms, slide_ms)
+    wanted = windows.select("mid", "start", F.explode(
         F.sequence(F.col("start"), F.col("start") + F.lit(n - 1))).alias("pane"))
     # Only events of panes that belong to an alerting window are regrouped.
     relevant = _with_pane(events, slide_ms).join(
         wanted.select("mid", "pane").distinct(), ["mid", "pane"], "left_semi").drop("pane")
     panes = _pane_evidence(relevant, slide_ms)
-    windows = wanted.join(panes, ["mid", "pane"]).groupBy("mid", "start").agg(
+    gathered = wanted.join(panes, ["mid", "pane"]).groupBy("mid", "start").agg(
         _merge_sets("uids"), _merge_sets("item_ids"), _merge_actions())
     start_ms = F.col("start") * F.lit(slide_ms)
-    return windows.select("mid", *_window_bounds(F.col("start"), window_ms, slide_ms),
-                          "uids", "item_ids", "events",
-                          (start_ms + F.lit(window_ms)).cast("bigint").alias("ts"))
+    return gathered.select("mid", *_window_bounds(F.col("start"), window_ms, slide_ms),
+                           "uids", "item_ids", "events",
+                           (start_ms + F.lit(window_ms)).cast("bigint").alias("ts"))
 
 
 def doc_id(mid: Column, ts_ms: Column) -> Column:

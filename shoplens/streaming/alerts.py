@@ -6,17 +6,19 @@ the job does not close windows with a watermark.  Instead each micro-batch:
 
 1. appends its events (projected to the columns alerts need) to an event store
    partitioned by hour -- the job's state, on shared storage rather than in memory;
-2. finds the (device, minute) documents its events can affect: an event at pane p
-   lies in windows ending in the next 5 minutes;
-3. re-reads from the store only those devices' events around those minutes
-   (only those hours' folders, semi-joined on (device, pane)), recomputes the
-   windows and documents with the batch operators, and
+2. reads from the store the coupon claims and clicks of its devices around its events
+   (only those hours' folders, semi-joined on device and a stretch of a few minutes),
+   and decides which windows alert now;
+3. keeps the last alerting window of each minute that its events can affect -- an event
+   lies in windows ending in the same minute or the next five -- and gathers the evidence
+   of those windows alone, and
 4. commits the new documents, plus a removal for every previously stored document
    of an affected minute that no longer alerts, as one batch of the alert table
    (latest batch wins per document).
 
-Work per batch is proportional to the batch's events times the window length, not
-to the history; a hot device is spread over its (device, pane) keys.
+Work per batch is proportional to the batch's events and those near them, not to the
+history.  Events are never copied into their windows; only the few alerting minutes are
+expanded, to look for events of the batch that affect them.
 """
 
 from __future__ import annotations
@@ -52,8 +54,17 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
                   min_accounts: int = alerts.DEFAULT_MIN_ACCOUNTS):
     store = event_store(spark, events_root)
     docs = stores.live_alert_store(spark, alerts_root)
-    slide, n = alerts.SLIDE_MS, alerts.WINDOW_MS // alerts.SLIDE_MS
-    per_minute = MINUTE_MS // slide
+    slide = alerts.SLIDE_MS
+    window_minutes = alerts.WINDOW_MS // MINUTE_MS
+    # An event's documents depend on no event further away than a window and a minute.
+    reach = (alerts.WINDOW_MS + MINUTE_MS) // slide
+    stretch = F.floor(F.col("pane") / F.lit(reach))
+
+    def affected(found: DataFrame, minutes: DataFrame) -> DataFrame:
+        """The (mid, minute) of ``found`` whose document an event in ``minutes`` can change."""
+        near = F.explode(F.sequence(F.col("minute") - window_minutes, F.col("minute"))).alias("event_minute")
+        return (found.select("mid", "minute", near).join(minutes, ["mid", "event_minute"], "left_semi")
+                .select("mid", "minute").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if docs.committed(batch_id):
@@ -64,38 +75,31 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
         held = [ev]
         try:
             store.write_batch(ev, batch_id)
-            # Minutes whose documents the batch can change: windows containing pane
-            # p end from (p + 1) * slide to (p + n) * slide.
-            first_m = F.floor((F.col("pane") + 1) * F.lit(slide) / F.lit(MINUTE_MS))
-            last_m = F.floor((F.col("pane") + n) * F.lit(slide) / F.lit(MINUTE_MS))
-            touched = ev.select("mid", "pane").distinct().select(
-                "mid", F.explode(F.sequence(first_m, last_m)).alias("minute")).distinct().persist()
-            held.append(touched)
-            # Windows ending in minute M start in panes [M*k - n, M*k - n + k - 1]
-            # (k panes per minute) and so cover panes [M*k - n, M*k + k - 2].
-            lo = F.col("minute") * per_minute - n
-            needed = touched.select("mid", F.explode(F.sequence(lo, lo + per_minute - 1 + n - 1)).alias("pane")).distinct()
-            # Only the hours that hold such panes are read, however far apart they lie.
-            when = needed.select(hour_of_pane(F.col("pane"), slide), utc_date_of_ms(F.col("pane") * slide)).distinct().collect()
+            # Only the hours within reach are read, however far apart they lie.
+            ends = ev.select("pane").distinct().select(F.explode(F.array(F.col("pane") - reach, F.col("pane") + reach)).alias("pane"))
+            when = ends.select(hour_of_pane(F.col("pane"), slide), utc_date_of_ms(F.col("pane") * slide)).distinct().collect()
             hours, days = ({r[i] for r in when} for i in (0, 1))
             if not hours:
                 docs.write_batch(spark.createDataFrame([], stores.LIVE_ALERT_SCHEMA), batch_id)
                 return
-            history = (store.versions(only=list(hours))
-                       .join(needed, ["mid", "pane"], "left_semi").drop("pane", "hour", "batch").persist())
-            held.append(history)
-            found = alerts.coupon_alerts(history, min_accounts, per_minute=True)
-            found = found.withColumn("minute", F.floor(F.col("ts") / F.lit(MINUTE_MS)))
-            found = found.join(touched, ["mid", "minute"], "left_semi").drop("minute")
+            minutes = ev.select("mid", F.floor(F.col("ts") / F.lit(MINUTE_MS)).alias("event_minute"))
+            around = ev.select("mid", stretch.alias("stretch")).distinct().select(
+                "mid", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("stretch"))
+            history = store.versions(only=list(hours)).drop("hour", "batch")
+            signals = (history.where(F.col("evid").isin("coupon", "clickItem")).withColumn("stretch", stretch)
+                       .join(around, ["mid", "stretch"], "left_semi"))
+            ends_in = F.floor((F.col("start") * F.lit(slide) + F.lit(alerts.WINDOW_MS)) / F.lit(MINUTE_MS))
+            last = alerts.last_in_minute(alerts.alert_windows(signals, min_accounts)).withColumn("minute", ends_in).persist()
+            held.append(last)
+            windows = last.join(affected(last, minutes), ["mid", "minute"], "left_semi").select("mid", "start").persist()
+            held.append(windows)
+            found = alerts.alert_evidence(history, windows)
             fresh = alerts.alerts_per_minute(found).withColumn("removed", F.lit(False)).persist()
             held.append(fresh)
             # Documents stored before for an affected minute that no longer alerts.
-            touched_ids = touched.select(
-                alerts.doc_id(F.col("mid"), F.col("minute") * F.lit(MINUTE_MS)).alias("doc_id"),
-                utc_date_of_ms(F.col("minute") * F.lit(MINUTE_MS)).alias("alert_date"))
-            stored = docs.read(only=list(days))
-            stale = (stored.where(~F.col("removed")).select("doc_id", "alert_date", "mid")
-                     .join(touched_ids, ["doc_id", "alert_date"], "left_semi")
+            stored = (docs.read(only=list(days)).where(~F.col("removed") & F.col("doc_id").isNotNull())
+                      .select("doc_id", "alert_date", "mid", F.floor(F.col("ts") / F.lit(MINUTE_MS)).alias("minute")))
+            stale = (stored.join(affected(stored, minutes), ["mid", "minute"], "left_semi")
                      .join(fresh.select("doc_id"), "doc_id", "left_anti"))
             removals = stale.select(
                 "doc_id", "mid", F.lit(None).cast("array<string>").alias("uids"),

@@ -10,6 +10,9 @@ import json
 import os
 import random
 import tempfile
+import time
+
+from pyspark.sql import functions as F
 
 from shoplens.operators import activity, ingest
 from shoplens.sources.tables import EVENT_LOG, LAUNCH_MSGS
@@ -87,3 +90,18 @@ def test_first_arrival_drops_launches_for_days_too_old(spark):
     handle(spark.createDataFrame(batch1, LAUNCH_MSGS), 1)
     got = {r.mid: r.ts for r in arrival_job.first_arrivals(spark, os.path.join(root, "t")).collect()}
     assert got == {"m1": BASE_MS + 3 * day, "m3": BASE_MS + 2 * day}
+
+
+def test_events_of_many_devices_are_not_copied_into_their_windows(spark):
+    """A batch of views alone raises no alert, so it costs little more than storing it."""
+    root = tempfile.mkdtemp(prefix="views-")
+    handle = alert_job.batch_handler(spark, os.path.join(root, "e"), os.path.join(root, "a"))
+    views = spark.range(600_000).select(
+        F.lit("SHOP_EVENT").alias("topic"), F.lit(0).alias("part_no"), F.col("id").alias("msg_offset"), F.lit("event").alias("type"),
+        F.concat(F.lit("d"), "id").alias("mid"), F.lit("u").alias("uid"), *[F.lit(None).cast("string").alias(c) for c in ("os", "appid", "area")],
+        F.lit("view").alias("evid"), *[F.lit(None).cast("string").alias(c) for c in ("pgid", "npgid", "itemid")],
+        (F.lit(1_715_000_400_000) + F.col("id") % 3_000_000).alias("ts"))
+    began = time.monotonic()
+    handle(views, 0)
+    assert time.monotonic() - began < 45
+    assert alert_job.alert_documents(spark, os.path.join(root, "a")).count() == 0
