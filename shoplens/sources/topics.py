@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 COORDINATES = ["topic", "part_no", "msg_offset"]
 MESSAGE_COLUMNS = ["topic", "part_no", "msg_offset", "arrival_ts", "payload"]
 
+MESSAGES_PER_TASK = 500_000
+
 DEFAULT_LAUNCH_TOPIC = "SHOP_STARTUP"
 DEFAULT_LAUNCH_PATTERN = "SHOP_STARTUP.*"
 
@@ -25,7 +27,14 @@ DEFAULT_LAUNCH_PATTERN = "SHOP_STARTUP.*"
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each (topic, part_no, msg_offset) once.  Copies are whole-row equal, so
     which copy survives does not matter; the shuffle is keyed by the coordinates,
-    which are spread evenly, with map-side pre-aggregation."""
+    which are spread evenly.
+
+    Payloads are sorted to find the copies.  So that a task never sorts more than about
+    ``MESSAGES_PER_TASK``, messages are dealt out first, to more tasks the more there are."""
+    if not messages.isStreaming:
+        width = messages.count() // MESSAGES_PER_TASK + 1
+        wider = [width] if width > int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+        messages = messages.repartition(*wider, *COORDINATES)
     return messages.dropDuplicates(COORDINATES)
 
 

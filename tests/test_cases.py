@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import activity, alerts, cdc, ingest, reports, revenue, sales, windows
-from shoplens.sources import stores
+from shoplens.sources import stores, topics
 from shoplens.sources.tables import CDC_RULES, CHANGE_LOG, EVENT_LOG, LAUNCH_MSGS
 
 T = dt.datetime(2021, 5, 30, tzinfo=dt.timezone.utc)
@@ -281,3 +281,14 @@ def test_order_reject_image_is_the_row_as_json(spark):
     rejects = ingest.order_rejects(ingest.order_insert_images(log)).collect()
     assert len(rejects) == 1 and rejects[0].reason == "missing_id"
     assert json.loads(rejects[0].image) == image
+
+
+def test_more_messages_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(topics, "MESSAGES_PER_TASK", 10)
+    place = F.col("id") % 390  # the last ten are copies of the first
+    messages = spark.range(400).select(
+        F.concat(F.lit("t"), place % 2).alias("topic"), (place % 3).cast("int").alias("part_no"), place.alias("msg_offset"),
+        F.lit("{}").alias("payload"))
+    once = topics.distinct_messages(messages)
+    assert once.rdd.getNumPartitions() == 41
+    assert once.count() == 390
