@@ -80,34 +80,48 @@ def _window_bounds(start: Column, window_ms: int, slide_ms: int) -> list[Column]
             F.timestamp_millis(start_ms + F.lit(window_ms)).alias("window_end")]
 
 
+def _pane_groups(panes: DataFrame, n: int) -> DataFrame:
+    """(mid, block, ps): all panes, in order, that windows starting in a block of n consecutive
+    starts can hold.  They lie in this block and the next, so each pane goes to two groups of at
+    most 2n panes of one device, whatever its volume."""
+    own = F.floor(F.col("pane") / F.lit(n))
+    keyed = panes.select("*", F.explode(F.array(own, own - 1)).alias("block"))
+    return keyed.groupBy("mid", "block").agg(
+        F.array_sort(F.collect_list(F.struct("pane", "uids", "item_ids", "actions", "browsed"))).alias("ps"))
+
+
+def _panes_of_window(start: Column, n: int) -> Column:
+    return F.filter("ps", lambda p: p["pane"].between(start, start + F.lit(n - 1)))
+
+
+def _merged_panes(w: Column) -> list[Column]:
+    """A window's evidence from its panes.  They are disjoint in time and in order, so their
+    action lists need no more sorting."""
+    return [F.array_sort(F.array_distinct(F.flatten(F.transform(w, lambda p: p["uids"])))).alias("uids"),
+            F.array_sort(F.array_distinct(F.flatten(F.transform(w, lambda p: p["item_ids"])))).alias("item_ids"),
+            F.flatten(F.transform(w, lambda p: p["actions"])).alias("events"),
+            F.exists(w, lambda p: p["browsed"]).alias("browsed")]
+
+
 def coupon_evidence(events: DataFrame, window_ms: int = WINDOW_MS,
                     slide_ms: int = SLIDE_MS) -> DataFrame:
     """Per device and window holding at least one event: coupon accounts and
     items, every action in (ts, coordinates) order, and whether an item was clicked.
 
-    Windows starting in block b (n consecutive starts) read only the panes of blocks
-    b and b + 1.  Each pane row is therefore sent to two groups, (mid, b) and
-    (mid, b - 1), each holding at most 2n panes of one device whatever its volume;
-    the group's windows are then listed with array functions.  Nothing is copied
-    into all n windows of a pane before merging."""
+    Neighbouring windows differ only where a pane enters or leaves, so evidence is merged
+    once for each run of windows with the same panes, and then repeated for its windows."""
     n = _panes_per_window(window_ms, slide_ms)
-    panes = _pane_evidence(events, slide_ms).withColumn("blk", F.floor(F.col("pane") / F.lit(n)))
-    keyed = panes.select("*", F.explode(F.array(F.col("blk"), F.col("blk") - 1)).alias("kb"))
-    pane = F.struct("pane", "uids", "item_ids", "actions", "browsed")
-    groups = keyed.groupBy("mid", "kb").agg(F.array_sort(F.collect_list(pane)).alias("ps"))
-    first = F.col("kb") * F.lit(n)
-    starts = F.sequence(first, first + F.lit(n - 1))
-    listed = groups.select("mid", F.explode(F.transform(starts, lambda st: F.struct(
-        st.alias("start"),
-        F.filter("ps", lambda p: p["pane"].between(st, st + F.lit(n - 1))).alias("w")))).alias("x"))
-    w = F.col("x.w")
-    windows = listed.where(F.size(w) > 0).select(
-        "mid", F.col("x.start").alias("start"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(w, lambda p: p["uids"])))).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(w, lambda p: p["item_ids"])))).alias("item_ids"),
-        F.flatten(F.transform(w, lambda p: p["actions"])).alias("events"),
-        F.exists(w, lambda p: p["browsed"]).alias("browsed"))
-    return windows.select("mid", *_window_bounds(F.col("start"), window_ms, slide_ms),
+    first = F.col("block") * F.lit(n)
+    end = first + F.lit(n)
+    changes = F.concat(F.array(first), F.transform("ps", lambda p: p["pane"] - F.lit(n - 1)),
+                       F.transform("ps", lambda p: p["pane"] + F.lit(1)), F.array(end))
+    groups = _pane_groups(_pane_evidence(events, slide_ms), n).select(
+        "mid", "ps", F.array_sort(F.array_distinct(F.filter(changes, lambda c: c.between(first, end)))).alias("cuts"))
+    runs = groups.select("mid", F.explode(F.transform(F.slice("cuts", 1, F.size("cuts") - 1), lambda c, i: F.struct(
+        c.alias("start"), F.get("cuts", i + 1).alias("next"), _panes_of_window(c, n).alias("w")))).alias("x"))
+    merged = runs.where(F.size("x.w") > 0).select("mid", "x.start", "x.next", *_merged_panes(F.col("x.w")))
+    windows = merged.select("*", F.explode(F.sequence("start", F.col("next") - 1)).alias("at"))
+    return windows.select("mid", *_window_bounds(F.col("at"), window_ms, slide_ms),
                           "uids", "item_ids", "events", "browsed")
 
 

@@ -292,3 +292,15 @@ def test_more_messages_go_to_more_tasks(spark, monkeypatch):
     once = topics.distinct_messages(messages)
     assert once.rdd.getNumPartitions() == 41
     assert once.count() == 390
+
+
+def test_evidence_changes_where_an_event_enters_or_leaves_the_window(spark):
+    at = ms("2021-05-30 10:00:00")
+    rows = [("SHOP_EVENT", 0, i, T, "event", "d", f"u{i}", "ios", "shop", "a", evid, "p", "n", "i", at + i * 150_000)
+            for i, evid in enumerate(["coupon", "clickItem"])]
+    found = alerts.coupon_evidence(ingest.events_from_log(spark.createDataFrame(rows, EVENT_LOG))).withColumn(
+        "start", (F.unix_millis("window_start") - at) / 5000).orderBy("start").collect()
+    assert [r.start for r in found] == list(range(-59, 31))
+    assert [r.events for r in found] == [["coupon"]] * 30 + [["coupon", "clickItem"]] * 30 + [["clickItem"]] * 30
+    assert [r.browsed for r in found] == [False] * 30 + [True] * 60
+    assert [r.uids for r in found] == [["u0"]] * 60 + [[]] * 30
