@@ -74,7 +74,7 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
         ev = ev.select(*[f.name for f in EVENT_STORE_SCHEMA.fields]).persist()
         held = [ev]
         try:
-            store.write_batch(ev, batch_id)
+            store.write_batch(ev.hint("rebalance", "hour"), batch_id)  # few files an hour, and busy hours split
             # Only the hours within reach are read, however far apart they lie.
             ends = ev.select("pane").distinct().select(F.explode(F.array(F.col("pane") - reach, F.col("pane") + reach)).alias("pane"))
             when = ends.select(hour_of_pane(F.col("pane"), slide), utc_date_of_ms(F.col("pane") * slide)).distinct().collect()
