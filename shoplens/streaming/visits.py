@@ -21,6 +21,7 @@ from shoplens.sources.schema import struct
 from shoplens.sources.topics import COORDINATES
 from shoplens.streaming import run
 
+EVENT_COLUMNS = [*COORDINATES, "mid", "ts", "evid", "itemid", "pgid"]
 EVENT = struct("ts BIGINT, topic STRING, part_no INT, msg_offset BIGINT, page STRING")
 PART = StructType().add("first", EVENT).add("last", EVENT).add("events", LongType()).add("items", ArrayType(StringType()))
 VISIT_SCHEMA = StructType().add("mid", StringType()).add("parts", ArrayType(PART)).add("hour", LongType())
@@ -42,12 +43,13 @@ def batch_handler(spark: SparkSession, visits_root: str, messages_root: str, gap
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
+        # Copies are dropped and known messages looked up where one shuffle has put them.
         events = batch.where("mid IS NOT NULL AND ts IS NOT NULL").select(
-            *COORDINATES, "mid", "ts", "evid", "itemid", "pgid", visits.hour_of(F.col("ts")).alias("hour")).dropDuplicates(COORDINATES)
+            *EVENT_COLUMNS, visits.hour_of(F.col("ts")).alias("hour"))
         hours = [r.hour for r in events.select("hour").distinct().collect()]
         # A batch that failed after its messages were stored runs again: its own don't count as known.
         known = messages.versions(only=hours).where(F.col(BATCH_COLUMN) < batch_id)
-        fresh = events.join(known, [*COORDINATES, "hour"], "left_anti").persist()
+        fresh = events.repartition(*COORDINATES).dropDuplicates(COORDINATES).join(known, COORDINATES, "left_anti").persist()
         try:
             messages.write_batch(fresh.hint("rebalance", "hour"), batch_id)
             touched = fresh.select("mid", "hour").distinct()
@@ -63,7 +65,8 @@ def batch_handler(spark: SparkSession, visits_root: str, messages_root: str, gap
 
 def start(events: DataFrame, visits_root: str, messages_root: str, checkpoint: str,
           gap_ms: int = visits.GAP_MS, trigger: str | None = None) -> StreamingQuery:
-    return run(events, batch_handler(events.sparkSession, visits_root, messages_root, gap_ms), checkpoint, trigger)
+    handler = batch_handler(events.sparkSession, visits_root, messages_root, gap_ms)
+    return run(events.select(*EVENT_COLUMNS), handler, checkpoint, trigger)  # a batch reads all columns it is given, each time
 
 
 def stored_visits(spark: SparkSession, visits_root: str, gap_ms: int = visits.GAP_MS) -> DataFrame:

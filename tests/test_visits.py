@@ -68,3 +68,11 @@ def test_edges_copies_and_unfinished_batches(spark, tmp_path, seed):
     visits.message_table(spark, str(tmp_path / "messages")).write_batch(first.dropDuplicates(["topic", "part_no", "msg_offset"]), 0)
     empty = log.where("false")
     assert run_batches(spark, tmp_path, [*batches, empty]) == plain_visits(log.collect())
+
+
+def test_job_takes_only_the_columns_that_it_needs(spark, tmp_path, monkeypatch):
+    """Each pass over a batch decodes every column that the stream has."""
+    monkeypatch.setattr(visits, "run", lambda stream, *_: stream.columns)
+    stream = spark.readStream.schema(EVENT_LOG).parquet(str(tmp_path))
+    found = visits.start(stream, str(tmp_path / "visits"), str(tmp_path / "messages"), str(tmp_path / "progress"))
+    assert sorted(found) == ["evid", "itemid", "mid", "msg_offset", "part_no", "pgid", "topic", "ts"]
