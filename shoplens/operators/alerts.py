@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplens.functions.calendar import utc_date_of_ms, utc_minute_text_of_ms
+from shoplens.sources.scratch import stored
 
 WINDOW_MS = 5 * 60 * 1000
 SLIDE_MS = 5 * 1000
@@ -63,28 +64,29 @@ def _pane_evidence(events: DataFrame, slide_ms: int) -> DataFrame:
     )
 
 
-def _merge_sets(col: str) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(col)))).alias(col)
-
-
-def _merge_actions() -> Column:
-    # Panes are disjoint in time, so concatenating pane lists in pane order keeps
-    # the (ts, coordinates) order without re-sorting whole windows.
-    ordered = F.array_sort(F.collect_list(F.struct("pane", "actions")))
-    return F.flatten(F.transform(ordered, lambda p: p["actions"])).alias("events")
-
-
 def _window_bounds(start: Column, window_ms: int, slide_ms: int) -> list[Column]:
     start_ms = start * F.lit(slide_ms)
     return [F.timestamp_millis(start_ms).alias("window_start"),
             F.timestamp_millis(start_ms + F.lit(window_ms)).alias("window_end")]
 
 
+def _block(column: str, n: int) -> Column:
+    """The block of n consecutive panes that a pane, or a window's first pane, lies in."""
+    return F.floor(F.col(column) / F.lit(n))
+
+
+def _near_windows(events: DataFrame, blocks: DataFrame, n: int) -> DataFrame:
+    """The events, with their pane, that windows starting in the (mid, block) ``blocks`` can hold:
+    they lie in this block and the next."""
+    near = blocks.select("mid", F.explode(F.array(F.col("block"), F.col("block") + 1)).alias("block")).distinct()
+    return events.withColumn("block", _block("pane", n)).join(near, ["mid", "block"], "left_semi")
+
+
 def _pane_groups(panes: DataFrame, n: int) -> DataFrame:
     """(mid, block, ps): all panes, in order, that windows starting in a block of n consecutive
     starts can hold.  They lie in this block and the next, so each pane goes to two groups of at
     most 2n panes of one device, whatever its volume."""
-    own = F.floor(F.col("pane") / F.lit(n))
+    own = _block("pane", n)
     keyed = panes.select("*", F.explode(F.array(own, own - 1)).alias("block"))
     return keyed.groupBy("mid", "block").agg(
         F.array_sort(F.collect_list(F.struct("pane", "uids", "item_ids", "actions", "browsed"))).alias("ps"))
@@ -144,6 +146,18 @@ def _run_marks(points: DataFrame, keys: list[str], n: int, channel: str) -> Data
                          ).select("mid", "x.*")
 
 
+def _deciding_events(events: DataFrame, min_accounts: int, window_ms: int, slide_ms: int) -> DataFrame:
+    """The claims and clicks that can decide on an alert.  Most devices never have ``min_accounts``
+    accounts within two blocks of panes, and no window there can alert."""
+    n = _panes_per_window(window_ms, slide_ms)
+    ev = _with_pane(events, slide_ms).select("mid", "uid", "evid", "ts", "pane")
+    own = _block("pane", n)
+    busy = (ev.where(_is_coupon() & F.col("uid").isNotNull())
+            .select("mid", "uid", F.explode(F.array(own, own - 1)).alias("block")).distinct()
+            .groupBy("mid", "block").count().where(F.col("count") >= F.lit(min_accounts)))
+    return _near_windows(ev.where(_is_coupon() | _is_click()), busy, n)
+
+
 def alert_windows(events: DataFrame, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """(mid, start) of windows where at least ``min_accounts`` distinct non-null
@@ -181,25 +195,27 @@ def coupon_alerts(events: DataFrame, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS, per_minute: bool = False) -> DataFrame:
     """Alerting device windows with their evidence; ``ts`` is the window end in
     epoch ms, so replaying the same events gives the same alerts.  ``per_minute``
-    gathers only the last window of each device and minute."""
-    keys = alert_windows(events, min_accounts, window_ms, slide_ms)
+    gathers only the last window of each device and minute.
+
+    The windows are stored before their evidence is gathered: they are few, and once their size is
+    known the events near them are picked out without shuffling all events."""
+    deciding = _deciding_events(events, min_accounts, window_ms, slide_ms)
+    keys = alert_windows(deciding, min_accounts, window_ms, slide_ms)
     if per_minute:
         keys = last_in_minute(keys, window_ms, slide_ms)
-    return alert_evidence(events, keys, window_ms, slide_ms)
+    return alert_evidence(events, stored(keys, "alert-windows"), window_ms, slide_ms)
 
 
 def alert_evidence(events: DataFrame, windows: DataFrame, window_ms: int = WINDOW_MS,
                    slide_ms: int = SLIDE_MS) -> DataFrame:
     """The (mid, start) ``windows`` with their accounts, items and actions."""
     n = _panes_per_window(window_ms, slide_ms)
-    wanted = windows.select("mid", "start", F.explode(
-        F.sequence(F.col("start"), F.col("start") + F.lit(n - 1))).alias("pane"))
-    # Only events of panes that belong to an alerting window are regrouped.
-    relevant = _with_pane(events, slide_ms).join(
-        wanted.select("mid", "pane").distinct(), ["mid", "pane"], "left_semi").drop("pane")
-    panes = _pane_evidence(relevant, slide_ms)
-    gathered = wanted.join(panes, ["mid", "pane"]).groupBy("mid", "start").agg(
-        _merge_sets("uids"), _merge_sets("item_ids"), _merge_actions())
+    keyed = windows.select("mid", "start", _block("start", n).alias("block"))
+    # Only events near an alerting window are regrouped.
+    relevant = _near_windows(_with_pane(events, slide_ms), keyed, n).drop("pane", "block")
+    held = keyed.join(_pane_groups(_pane_evidence(relevant, slide_ms), n), ["mid", "block"]).select(
+        "mid", "start", _panes_of_window(F.col("start"), n).alias("w")).where(F.size("w") > 0)
+    gathered = held.select("mid", "start", *_merged_panes(F.col("w")))
     start_ms = F.col("start") * F.lit(slide_ms)
     return gathered.select("mid", *_window_bounds(F.col("start"), window_ms, slide_ms),
                            "uids", "item_ids", "events",

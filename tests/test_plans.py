@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import activity, ingest
 from shoplens.plans import events, launches, orders, reports, tables
@@ -58,3 +59,24 @@ def test_half_written_batch_is_not_read(spark, tmp_path):
     assert [r.doc_id for r in table.read().collect()] == ["a"]
     assert table.write_batch(docs.selectExpr("'b' AS doc_id", "body"), 1)
     assert sorted(r.doc_id for r in table.read().collect()) == ["a", "b"]
+
+
+def test_evidence_of_alerts_is_gathered_without_shuffling_all_events(spark, tmp_path):
+    start = dt.datetime(2021, 5, 30, tzinfo=dt.timezone.utc)
+    ms = int(start.timestamp() * 1000)
+    rows = spark.range(30_000).select(  # made up: one device with a burst of claims, many that only view
+        F.lit("SHOP_EVENT").alias("topic"), F.lit(0).alias("part_no"), F.col("id").alias("msg_offset"), F.lit(start).alias("arrival_ts"),
+        F.lit("event").alias("type"), F.when(F.col("id") < 3, "d").otherwise(F.concat(F.lit("v"), "id")).alias("mid"),
+        F.concat(F.lit("u"), "id").alias("uid"), *[F.lit("x").alias(c) for c in ("os", "appid", "area")],
+        F.when(F.col("id") < 3, "coupon").otherwise("view").alias("evid"), *[F.lit("x").alias(c) for c in ("pgid", "npgid", "itemid")],
+        (F.col("id") + ms).alias("ts"))
+    rows.write.parquet(str(tmp_path / "event_log.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # far less than the events take
+    try:
+        found = events.coupon_alerts(spark, str(tmp_path))
+        plan = _plan(found)
+        assert "LeftSemi" in plan and "SortMergeJoin" not in plan
+        assert [(r.mid, r.uids, r.events) for r in found.collect()] == [("d", ["u0", "u1", "u2"], ["coupon"] * 3)] * 60
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
