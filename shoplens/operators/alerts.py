coupon_alert_stream: find claims and clicks in one pass over the events

Symptom: Every batch of the alert job read its stored events twice to decide which windows alert.
Evidence: The plan had one scan, join, sort and window for coupon claims and the same again for clicks.
Fix: Claims and clicks are marked together; a click is a point without an account. All alert queries share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2257 -> 1436 s, shuffle 9.05 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 13.86 -> 14.12 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7667 -> 5740 s, shuffle 56.54 -> 38.79 GB, spill 12.94 -> 12.93 GB, read 89.05 -> 88.12 GB, longest task 31 -> 39 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2054 -> 1807 s, shuffle 8.83 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 13.95 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -127,20 +127,21 @@ def coupon_evidence(events: DataFrame, window_ms: int = WINDOW_MS,
                           "uids", "item_ids", "events", "browsed")
 
 
-def _run_marks(points: DataFrame, keys: list[str], n: int, channel: str) -> DataFrame:
-    """+1/-1 marks of the window starts covered by each key's panes.
+def _run_marks(points: DataFrame, n: int) -> DataFrame:
+    """+1/-1 marks of the window starts covered by the panes of each account, and of clicks
+    (points without an account).
 
     A pane p lies in the windows starting at [p - n + 1, p]; taking each pane's
-    range from just after the previous pane of the same key makes the ranges of
-    one key disjoint, so summing marks counts keys exactly."""
-    prev = F.lag("pane").over(Window.partitionBy(*keys).orderBy("pane"))
+    range from just after the previous pane of the same account makes the ranges of
+    one account disjoint, so summing marks counts accounts exactly."""
+    prev = F.lag("pane").over(Window.partitionBy("mid", "account").orderBy("pane"))
     lo = F.greatest(F.col("pane") - F.lit(n - 1), F.coalesce(prev + 1, F.col("pane") - F.lit(n - 1)))
-    ranges = points.select("mid", lo.alias("lo"), F.col("pane").alias("hi"))
+    ranges = points.select("mid", F.col("account").isNull().alias("click"), lo.alias("lo"), F.col("pane").alias("hi"))
     one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
 
     def m(pos, d):
-        return F.struct(pos.alias("pos"), (d if channel == "accounts" else zero).alias("accounts"),
-                        (d if channel == "clicks" else zero).alias("clicks"))
+        return F.struct(pos.alias("pos"), F.when(F.col("click"), zero).otherwise(d).alias("accounts"),
+                        F.when(F.col("click"), d).otherwise(zero).alias("clicks"))
 
     return ranges.select("mid", F.explode(F.array(m(F.col("lo"), one), m(F.col("hi") + 1, -one))).alias("x")
                          ).select("mid", "x.*")
@@ -167,13 +168,12 @@ def alert_windows(events: DataFrame, min_accounts: int = DEFAULT_MIN_ACCOUNTS,
     number of accounts and of click panes per window start is a running sum of
     +1/-1 marks per device (at most two marks per signal pane, instead of copying
     each pane into its 60 windows); the starts of segments with enough accounts
-    and no click are then listed."""
+    and no click are then listed.  Claims and clicks are marked together, so the events are
+    read once."""
     n = _panes_per_window(window_ms, slide_ms)
-    ev = _with_pane(events, slide_ms)
-    claims = ev.where(_is_coupon() & F.col("uid").isNotNull()).select("mid", "uid", "pane").distinct()
-    clicks = ev.where(_is_click()).select("mid", "pane").distinct()
-    marks = _run_marks(claims, ["mid", "uid"], n, "accounts").unionByName(
-        _run_marks(clicks, ["mid"], n, "clicks"))
+    ev = _with_pane(events, slide_ms).where((_is_coupon() & F.col("uid").isNotNull()) | _is_click())
+    points = ev.select("mid", F.when(_is_coupon(), F.col("uid")).alias("account"), "pane").distinct()
+    marks = _run_marks(points, n)
     per_pos = marks.groupBy("mid", "pos").agg(F.sum("accounts").alias("da"), F.sum("clicks").alias("dc"))
     order = Window.partitionBy("mid").orderBy("pos")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

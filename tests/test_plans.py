@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, ingest
+from shoplens.operators import activity, alerts, ingest
 from shoplens.plans import events, launches, orders, reports, tables
 from shoplens.sources import stores
 from shoplens.sources.tables import read_table
@@ -80,3 +80,13 @@ def test_evidence_of_alerts_is_gathered_without_shuffling_all_events(spark, tmp_
         assert [(r.mid, r.uids, r.events) for r in found.collect()] == [("d", ["u0", "u1", "u2"], ["coupon"] * 3)] * 60
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_claims_and_clicks_are_found_in_one_pass_over_the_events(spark, tmp_path):
+    """Made-up claims of three accounts on each device, one also clicked; claims without an account and copies change nothing."""
+    rows = [(mid, uid, "coupon", 1_700_000_000_000) for mid in ("d1", "d2") for uid in ("u1", "u2", "u3", "u3", None)]
+    rows += [("d2", None, "clickItem", 1_700_000_000_000), ("d1", "u1", None, 1_700_000_000_000)]
+    spark.createDataFrame(rows, "mid STRING, uid STRING, evid STRING, ts BIGINT").write.parquet(str(tmp_path / "events"))
+    found = alerts.alert_windows(spark.read.parquet(str(tmp_path / "events")))
+    assert _plan(found).count("FileScan") == 1
+    assert {r.mid for r in found.collect()} == {"d1"} and found.count() == 60
