@@ -6,12 +6,12 @@ the job does not close windows with a watermark.  Instead each micro-batch:
 
 1. appends its events (projected to the columns alerts need) to an event store
    partitioned by hour -- the job's state, on shared storage rather than in memory;
-2. reads from the store the coupon claims and clicks of its devices around its events
+2. reads from the store the earlier coupon claims and clicks of its devices around its events
    (only those hours' folders, semi-joined on device and a stretch of a few minutes),
    and decides which windows alert now;
 3. keeps the last alerting window of each minute that its events can affect -- an event
    lies in windows ending in the same minute or the next five -- and gathers the evidence
-   of those windows alone, and
+   of those windows alone, from the hours that they lie in, and
 4. commits the new documents, plus a removal for every previously stored document
    of an affected minute that no longer alerts, as one batch of the alert table
    (latest batch wins per document).
@@ -31,7 +31,7 @@ from shoplens.sources.schema import struct
 from shoplens.functions.calendar import MS_PER_HOUR, utc_date_of_ms
 from shoplens.operators import alerts, ingest
 from shoplens.sources import stores
-from shoplens.sources.keyed_table import KeyedTable
+from shoplens.sources.keyed_table import BATCH_COLUMN, KeyedTable
 from shoplens.streaming import run
 
 EVENT_STORE_SCHEMA = struct(
@@ -61,10 +61,9 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
     stretch = F.floor(F.col("pane") / F.lit(reach))
 
     def affected(found: DataFrame, minutes: DataFrame) -> DataFrame:
-        """The (mid, minute) of ``found`` whose document an event in ``minutes`` can change."""
+        """The rows of ``found`` whose document an event in ``minutes`` can change."""
         near = F.explode(F.sequence(F.col("minute") - window_minutes, F.col("minute"))).alias("event_minute")
-        return (found.select("mid", "minute", near).join(minutes, ["mid", "event_minute"], "left_semi")
-                .select("mid", "minute").distinct())
+        return minutes.join(found.select("*", near), ["mid", "event_minute"]).select(*found.columns).distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if docs.committed(batch_id):
@@ -73,10 +72,15 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
             "pane", F.floor(F.col("ts") / F.lit(slide))).withColumn("hour", hour_of_pane(F.col("pane"), slide))
         ev = ev.select(*[f.name for f in EVENT_STORE_SCHEMA.fields]).persist()
         held = [ev]
+
+        def earlier(hours: set[int]) -> DataFrame:
+            """The events of other batches in some hours; those of this one are at hand."""
+            return store.versions(only=list(hours)).where(F.col(BATCH_COLUMN) != batch_id).drop(BATCH_COLUMN)
+
         try:
             store.write_batch(ev.hint("rebalance", "hour"), batch_id)  # few files an hour, and busy hours split
             # Only the hours within reach are read, however far apart they lie.
-            ends = ev.select("pane").distinct().select(F.explode(F.array(F.col("pane") - reach, F.col("pane") + reach)).alias("pane"))
+            ends = ev.select(F.explode(F.array(F.col("pane") - reach, F.col("pane") + reach)).alias("pane"))
             when = ends.select(hour_of_pane(F.col("pane"), slide), utc_date_of_ms(F.col("pane") * slide)).distinct().collect()
             hours, days = ({r[i] for r in when} for i in (0, 1))
             if not hours:
@@ -85,29 +89,26 @@ def batch_handler(spark: SparkSession, events_root: str, alerts_root: str,
             minutes = ev.select("mid", F.floor(F.col("ts") / F.lit(MINUTE_MS)).alias("event_minute"))
             around = ev.select("mid", stretch.alias("stretch")).distinct().select(
                 "mid", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("stretch"))
-            history = store.versions(only=list(hours)).drop("hour", "batch")
-            signals = (history.where(F.col("evid").isin("coupon", "clickItem")).withColumn("stretch", stretch)
-                       .join(around, ["mid", "stretch"], "left_semi"))
+            near = earlier(hours).withColumn("stretch", stretch).join(around, ["mid", "stretch"], "left_semi").drop("stretch")
+            signals = near.unionByName(ev).where(F.col("evid").isin("coupon", "clickItem"))
             ends_in = F.floor((F.col("start") * F.lit(slide) + F.lit(alerts.WINDOW_MS)) / F.lit(MINUTE_MS))
-            last = alerts.last_in_minute(alerts.alert_windows(signals, min_accounts)).withColumn("minute", ends_in).persist()
-            held.append(last)
-            windows = last.join(affected(last, minutes), ["mid", "minute"], "left_semi").select("mid", "start").persist()
+            last = alerts.last_in_minute(alerts.alert_windows(signals, min_accounts)).withColumn("minute", ends_in)
+            windows = affected(last, minutes).select("mid", "start").persist()
             held.append(windows)
-            found = alerts.alert_evidence(history, windows)
-            fresh = alerts.alerts_per_minute(found).withColumn("removed", F.lit(False)).persist()
-            held.append(fresh)
+            # Only hours with such a window are read again.  Asking for them also stores the windows, so their
+            # size is known when the events near them are looked up.
+            inside = F.explode(F.array(F.col("start"), F.col("start") + alerts.WINDOW_MS // slide - 1)).alias("pane")
+            busy = windows.select(inside).select(hour_of_pane(F.col("pane"), slide).alias("hour")).distinct().collect()
+            found = alerts.alert_evidence(earlier({r.hour for r in busy}).unionByName(ev), windows)
+            fresh = alerts.alerts_per_minute(found)
             # Documents stored before for an affected minute that no longer alerts.
             stored = (docs.read(only=list(days)).where(~F.col("removed") & F.col("doc_id").isNotNull())
                       .select("doc_id", "alert_date", "mid", F.floor(F.col("ts") / F.lit(MINUTE_MS)).alias("minute")))
-            stale = (stored.join(affected(stored, minutes), ["mid", "minute"], "left_semi")
-                     .join(fresh.select("doc_id"), "doc_id", "left_anti"))
-            removals = stale.select(
-                "doc_id", "mid", F.lit(None).cast("array<string>").alias("uids"),
-                F.lit(None).cast("array<string>").alias("item_ids"),
-                F.lit(None).cast("array<string>").alias("events"), F.lit(None).cast("bigint").alias("ts"),
-                F.lit(True).alias("removed"), "alert_date")
-            docs.write_batch(fresh.select(*[f.name for f in stores.LIVE_ALERT_SCHEMA.fields])
-                             .unionByName(removals), batch_id)
+            old = affected(stored, minutes).select("doc_id", *[F.col(c).alias(f"old_{c}") for c in ("mid", "alert_date")])
+            changed = fresh.withColumn("removed", F.lit(False)).join(old, "doc_id", "full")
+            docs.write_batch(changed.withColumns({
+                "mid": F.coalesce("mid", "old_mid"), "alert_date": F.coalesce("alert_date", "old_alert_date"),
+                "removed": F.coalesce("removed", F.lit(True))}), batch_id)
         finally:
             for frame in held:
                 frame.unpersist()

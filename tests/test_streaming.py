@@ -15,6 +15,7 @@ import time
 from pyspark.sql import functions as F
 
 from shoplens.operators import activity, ingest
+from shoplens.sources.keyed_table import KeyedTable
 from shoplens.sources.tables import EVENT_LOG, LAUNCH_MSGS
 from shoplens.streaming import alerts as alert_job
 from shoplens.streaming import dau as dau_job
@@ -105,3 +106,26 @@ def test_events_of_many_devices_are_not_copied_into_their_windows(spark):
     handle(views, 0)
     assert time.monotonic() - began < 45
     assert alert_job.alert_documents(spark, os.path.join(root, "a")).count() == 0
+
+
+def test_evidence_is_read_from_the_hours_of_alerts_alone(spark, tmp_path, monkeypatch):
+    """Two accounts claim in each of four hours, and a third in one of them; rows without an account, an
+    action or a device and copies change nothing."""
+    hour = 3_600_000
+    rows = [_event(10 * h + i, "d1", f"u{i}", "coupon", BASE_MS + h * hour + i) for h in range(4) for i in range(2)]
+    rows += [_event(50, "d1", "u3", "coupon", BASE_MS + hour + 5), _event(51, "d1", None, "coupon", BASE_MS + 6),
+             _event(52, "d1", "u4", None, BASE_MS + 7), _event(53, None, "u5", "coupon", BASE_MS + 8)]
+    asked, versions = [], KeyedTable.versions
+
+    def watched(table, only=None):
+        if table.partition == "hour":
+            asked.append(set(only))
+        return versions(table, only)
+
+    monkeypatch.setattr(KeyedTable, "versions", watched)
+    handle = alert_job.batch_handler(spark, str(tmp_path / "e"), str(tmp_path / "a"), min_accounts=3)
+    handle(spark.createDataFrame(rows + rows[:3], EVENT_LOG), 0)
+    first = BASE_MS // hour
+    assert asked == [{first - 1, first, first + 1, first + 2, first + 3}, {first, first + 1}]
+    docs = alert_job.alert_documents(spark, str(tmp_path / "a")).collect()
+    assert len(docs) == 6 and {tuple(d.uids) for d in docs} == {("u0", "u1", "u3")}
