@@ -43,14 +43,17 @@ def batch_handler(spark: SparkSession, visits_root: str, messages_root: str, gap
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        # Copies are dropped and known messages looked up where one shuffle has put them.
+        # Kept, as both the hours and the rows are asked for, so that the source is read once.
         events = batch.where("mid IS NOT NULL AND ts IS NOT NULL").select(
-            *EVENT_COLUMNS, visits.hour_of(F.col("ts")).alias("hour"))
-        hours = [r.hour for r in events.select("hour").distinct().collect()]
-        # A batch that failed after its messages were stored runs again: its own don't count as known.
-        known = messages.versions(only=hours).where(F.col(BATCH_COLUMN) < batch_id)
-        fresh = events.repartition(*COORDINATES).dropDuplicates(COORDINATES).join(known, COORDINATES, "left_anti").persist()
+            *EVENT_COLUMNS, visits.hour_of(F.col("ts")).alias("hour")).persist()
+        held = [events]
         try:
+            hours = [r.hour for r in events.select("hour").distinct().collect()]
+            # A batch that failed after its messages were stored runs again: its own don't count as known.
+            known = messages.versions(only=hours).where(F.col(BATCH_COLUMN) < batch_id)
+            # Copies are dropped and known messages looked up where one shuffle has put them.
+            fresh = events.repartition(*COORDINATES).dropDuplicates(COORDINATES).join(known, COORDINATES, "left_anti").persist()
+            held.append(fresh)
             messages.write_batch(fresh.hint("rebalance", "hour"), batch_id)
             touched = fresh.select("mid", "hour").distinct()
             stored = table.read(only=hours).join(touched, ["mid", "hour"], "left_semi").select("mid", "hour", F.inline("parts"))
@@ -58,7 +61,8 @@ def batch_handler(spark: SparkSession, visits_root: str, messages_root: str, gap
             rows = parts.groupBy("mid", "hour").agg(F.collect_list(F.struct(*PART.names)).alias("parts"))
             table.write_batch(rows.hint("rebalance", "hour"), batch_id)  # few files an hour, and busy hours split
         finally:
-            fresh.unpersist()
+            for frame in held:
+                frame.unpersist()
 
     return handle
 

@@ -76,3 +76,17 @@ def test_job_takes_only_the_columns_that_it_needs(spark, tmp_path, monkeypatch):
     stream = spark.readStream.schema(EVENT_LOG).parquet(str(tmp_path))
     found = visits.start(stream, str(tmp_path / "visits"), str(tmp_path / "messages"), str(tmp_path / "progress"))
     assert sorted(found) == ["evid", "itemid", "mid", "msg_offset", "part_no", "pgid", "topic", "ts"]
+
+
+def test_a_batch_is_read_from_its_source_once(spark, tmp_path):
+    """Made-up events with nulls and copies."""
+    events = made_events(random.Random(3))
+    rows, read = [*events, *events[:20]], spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), EVENT_LOG)
+    assert run_batches(spark, tmp_path, [batch]) == plain_visits(spark.createDataFrame(events, EVENT_LOG).collect())
+    assert read.value == len(rows)
